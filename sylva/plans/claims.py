@@ -345,3 +345,15 @@ def predicted_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 def loss_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claim loss tree as a node table."""
     return tree_rules(spark, claims_fit(spark, data_dir), prepared(spark, data_dir))
+
+
+def streamed_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare new claims as a file stream with the batch-fitted dictionaries."""
+    from sylva.session import fresh_path
+    from sylva.sources.tables import stream_path
+    from sylva.streaming import claims as claims_stream
+    from sylva.streaming.common import StreamPaths
+
+    prep = prepared(spark, data_dir)
+    paths = StreamPaths(fresh_path(spark, "claims-stream"))
+    return claims_stream.run(spark, stream_path(data_dir, "claim_test"), prep.indexer, prep.features, paths)

@@ -205,3 +205,14 @@ def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def binary_probe(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_and_probe(spark, read_table(spark, data_dir, "binary_lines"))
+
+
+def streamed_keyed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score keyed lines as a file stream with the saved ten-class tree."""
+    from sylva.sources.tables import stream_path
+    from sylva.streaming import points as points_stream
+    from sylva.streaming.common import StreamPaths
+
+    fit = points_fit(spark, data_dir)
+    paths = StreamPaths(fresh_path(spark, "keyed-stream"))
+    return points_stream.run(spark, stream_path(data_dir, "keyed_lines"), fit.model_path, paths)

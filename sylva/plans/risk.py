@@ -344,3 +344,14 @@ def libsvm_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None
         F.count(F.col("label")).cast("bigint").alias("n_read"),
         F.count_if(differ).cast("bigint").alias("n_mismatch"),
     )
+
+
+def streamed_preview_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the preview table as a file stream with the saved classifier."""
+    from sylva.sources.tables import stream_path
+    from sylva.streaming import risk as risk_stream
+    from sylva.streaming.common import StreamPaths
+
+    fit = risk_fit(spark, data_dir)
+    paths = StreamPaths(fresh_path(spark, "preview-stream"))
+    return risk_stream.run(spark, stream_path(data_dir, "risk_preview"), fit.model_path, paths)

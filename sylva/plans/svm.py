@@ -307,3 +307,14 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid test lines at the training width."""
     return public_rows(svm_data(spark, data_dir).test)
+
+
+def streamed_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the training lines as a file stream; counts per status."""
+    from sylva.session import fresh_path
+    from sylva.sources.tables import stream_path
+    from sylva.streaming import svm as svm_stream
+    from sylva.streaming.common import StreamPaths
+
+    paths = StreamPaths(fresh_path(spark, "svm-stream"))
+    return svm_stream.run(spark, stream_path(data_dir, "svm_lines"), paths)
