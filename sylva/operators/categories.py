@@ -15,23 +15,32 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml.feature import StringIndexerModel
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Upper bound on dictionary entries brought to the driver to build an
-# indexer model; dictionaries are per-column level lists, so a larger one
-# means a free-text column was mistaken for a category.
+# Upper bound on dictionary entries kept on the driver by a fitted indexer;
+# dictionaries are per-column level lists, so a larger one means a
+# free-text column was mistaken for a category.
 MAX_DICTIONARY_ENTRIES = 2_000_000
 
 
+# Columns unpivoted per scan.  Spark generates code and reads Parquet in
+# vectorized batches only for at most ``spark.sql.codegen.maxFields`` (100
+# by default) columns, so wide tables are unpivoted in slices: the slices
+# together read each column once, and every slice stays on the fast path.
+UNPIVOT_SLICE = 50
+
+
 def level_pairs(df: DataFrame, columns: list[str]) -> DataFrame:
     """``column_name, level`` pairs of every row and column, nulls dropped."""
-    return (
-        df.select(*[F.col(c).cast("string").alias(c) for c in columns])
-        .unpivot([], columns, "column_name", "level")
-        .filter(F.col("level").isNotNull())
-    )
+    slices = [columns[i : i + UNPIVOT_SLICE] for i in range(0, len(columns), UNPIVOT_SLICE)]
+    parts = [
+        df.select(*[F.col(c).cast("string").alias(c) for c in cols]).unpivot([], cols, "column_name", "level")
+        for cols in slices
+    ]
+    return reduce(DataFrame.unionByName, parts).filter(F.col("level").isNotNull())
 
 
 def level_counts(frames: list[DataFrame], columns: list[str]) -> DataFrame:
@@ -96,35 +105,39 @@ def unseen_levels(
     )
 
 
-def indexer_from_dictionary(
-    dictionary_df: DataFrame,
+def fit_indexer(
+    frames: list[DataFrame],
     columns: list[str],
     output_prefix: str = "idx_",
     handle_invalid: str = "error",
-) -> StringIndexerModel:
-    """A fitted ``StringIndexerModel`` that applies ``dictionary_df``.
-
-    The dictionary is bounded by the number of distinct levels, not by the
-    number of rows; its size is checked before it is brought to the
-    driver, where Spark keeps every fitted indexer.
+) -> tuple[PipelineModel, dict[str, list[str]]]:
+    """``StringIndexer`` models fitted on the bag union of ``frames``.
+
+    Levels are ordered by descending frequency, ties by ascending level,
+    nulls ignored: the order of :func:`dictionary`.  Spark counts levels
+    with a partial aggregate per partition and keeps only the level lists
+    on the driver; their total size is checked against
+    ``MAX_DICTIONARY_ENTRIES``.  Columns are fitted in slices of
+    ``UNPIVOT_SLICE`` so each fit scans few enough columns for vectorized
+    reads.  Returns one ``PipelineModel`` (one multi-column indexer per
+    slice) and the ordered levels per column.
     """
-    wanted = dictionary_df.filter(F.col("column_name").isin(columns))
-    n = wanted.count()
+    stages, levels = [], {}
+    for i in range(0, len(columns), UNPIVOT_SLICE):
+        cols = columns[i : i + UNPIVOT_SLICE]
+        union = reduce(DataFrame.unionByName, [f.select(*cols) for f in frames])
+        model = StringIndexer(
+            inputCols=cols,
+            outputCols=[f"{output_prefix}{c}" for c in cols],
+            stringOrderType="frequencyDesc",
+            handleInvalid=handle_invalid,
+        ).fit(union)
+        stages.append(model)
+        levels.update({c: list(labels) for c, labels in zip(cols, model.labelsArray)})
+    n = sum(len(v) for v in levels.values())
     if n > MAX_DICTIONARY_ENTRIES:
         raise ValueError(
             f"dictionary has {n} entries (limit {MAX_DICTIONARY_ENTRIES}); "
             "drop high-cardinality columns before indexing"
         )
-    lists = (
-        wanted.groupBy("column_name")
-        .agg(F.sort_array(F.collect_list(F.struct("level_index", "level"))).alias("levels"))
-        .collect()
-    )
-    by_column = {r["column_name"]: [x["level"] for x in r["levels"]] for r in lists}
-    labels = [by_column.get(c, []) for c in columns]
-    return StringIndexerModel.from_arrays_of_labels(
-        labels,
-        inputCols=columns,
-        outputCols=[f"{output_prefix}{c}" for c in columns],
-        handleInvalid=handle_invalid,
-    )
+    return PipelineModel(stages=stages), levels

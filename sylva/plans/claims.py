@@ -25,7 +25,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,7 @@ from sylva.operators.bins import quantile_thresholds
 from sylva.operators.splits import sample_by_key
 from sylva.operators.sinks import write_text
 from sylva.plans.common import memo
+from sylva.session import fresh_path
 from sylva.sources.tables import (
     CLAIM_CATEGORICAL,
     CLAIM_CONTINUOUS,
@@ -109,36 +111,48 @@ def split_counts(claim_train: DataFrame, claim_test: DataFrame) -> DataFrame:
 
 @dataclass
 class PreparedClaims:
-    """Prepared claim rows and the dictionaries that produced them."""
+    """Prepared claim rows and the dictionaries that produced them.
 
-    flat: DataFrame  # id, split, label, idx_<cat>..., cont...
+    ``rows`` is a table written once to the shared folder: training,
+    evaluation, scoring and export all read its four narrow columns instead
+    of re-deriving 125 features from 132 raw columns, and a lost executor
+    re-reads it instead of recomputing the dictionaries.
+    """
+
+    rows: DataFrame  # id, split, label, features (array<double>)
     dictionary: DataFrame
-    indexer: StringIndexerModel
+    indexer: PipelineModel
     features: list[str]
     categorical: list[str]
     level_counts: dict[str, int]
 
-    @property
-    def rows(self) -> DataFrame:
-        """``id, split, label, features`` with features as ``array<double>``."""
-        return self.flat.select(
-            "id", "split", "label", F.array(*[F.col(f).cast("double") for f in self.features]).alias("features")
-        )
+
+def feature_array(indexed: DataFrame, features: list[str]) -> DataFrame:
+    """``id, split, label, features`` from indexed flat columns."""
+    return indexed.select(
+        "id", "split", "label", F.array(*[F.col(f).cast("double") for f in features]).alias("features")
+    )
 
 
-def prepare(spark: SparkSession, claim_train: DataFrame, claim_test: DataFrame) -> PreparedClaims:
-    """Clean, split and index both claim tables (see module docstring)."""
+def prepare(
+    spark: SparkSession, claim_train: DataFrame, claim_test: DataFrame, path: str | None = None
+) -> PreparedClaims:
+    """Clean, split and index both claim tables (see module docstring).
+
+    The prepared rows are written as Parquet to ``path`` (default: a new
+    folder below the shared checkpoint folder) and read back.
+    """
     spec = feature_columns(claim_train.columns)
     kept_cats = [s for s, _, c in spec if c]
     dictionary = categories.dictionary([claim_train, claim_test], CLAIM_CATEGORICAL)
-    indexer = categories.indexer_from_dictionary(dictionary, kept_cats, output_prefix="idx_")
+    indexer, levels = categories.fit_indexer([claim_train, claim_test], kept_cats, output_prefix="idx_")
     rows = tagged_rows(claim_train, claim_test).filter("complete").drop("complete")
-    indexed = indexer.transform(rows)
     features = [f for _, f, _ in spec]
-    flat = indexed.select("id", "split", "label", *features)
-    counts = {c: len(labels) for c, labels in zip(kept_cats, indexer.labelsArray)}
+    out = path or fresh_path(spark, "claims-prepared")
+    feature_array(indexer.transform(rows), features).write.parquet(out)
+    counts = {c: len(levels[c]) for c in kept_cats}
     return PreparedClaims(
-        flat=flat,
+        rows=spark.read.parquet(out),
         dictionary=dictionary,
         indexer=indexer,
         features=features,
@@ -158,9 +172,13 @@ def prepared(spark: SparkSession, data_dir: str) -> PreparedClaims:
 
 def csv_lines(prep: PreparedClaims) -> DataFrame:
     """``split, line``: id, label (empty for new claims) and features, comma-separated."""
-    fields = [F.col("id").cast("string"), F.coalesce(F.col("label").cast("string"), F.lit(""))]
-    fields += [F.col(f).cast("double").cast("string") for f in prep.features]
-    return prep.flat.select("split", F.concat_ws(",", *fields).alias("line"))
+    line = F.concat_ws(
+        ",",
+        F.col("id").cast("string"),
+        F.coalesce(F.col("label").cast("string"), F.lit("")),
+        F.array_join(F.col("features").cast("array<string>"), ","),
+    )
+    return prep.rows.select("split", line.alias("line"))
 
 
 def export_csv(prep: PreparedClaims, path: str, overwrite: bool = False) -> None:
@@ -168,21 +186,29 @@ def export_csv(prep: PreparedClaims, path: str, overwrite: bool = False) -> None
     write_text(csv_lines(prep).select("split", F.col("line").alias("value")), path, overwrite, ["split"])
 
 
-def assembled(prep: PreparedClaims, max_bins: int) -> DataFrame:
-    """Rows with a ``features`` vector; categorical metadata per feature.
+def feature_metadata(prep: PreparedClaims, max_bins: int) -> dict:
+    """ML attribute metadata of the feature vector.
 
-    A categorical feature keeps its level count as metadata so the tree
-    splits it by category sets; one with more levels than ``max_bins`` is
-    left as an ordered index, because the tree cannot bin it as categories.
+    Categorical features carry their level count, so the tree splits them
+    by sets of levels; one with more levels than ``max_bins`` is declared
+    numeric and split as an ordered index, because the tree cannot bin it
+    as categories.
     """
-    cols = []
-    for f in prep.features:
-        if f in prep.categorical and prep.level_counts[f[4:]] > max_bins:
-            cols.append(F.col(f).alias(f, metadata={}))
+    nominal, numeric = [], []
+    for i, f in enumerate(prep.features):
+        if f in prep.categorical and prep.level_counts[f[4:]] <= max_bins:
+            nominal.append({"idx": i, "name": f, "type": "nominal", "num_vals": max(prep.level_counts[f[4:]], 1)})
         else:
-            cols.append(F.col(f))
-    frame = prep.flat.select("id", "split", "label", *cols)
-    return VectorAssembler(inputCols=prep.features, outputCol="features").transform(frame)
+            numeric.append({"idx": i, "name": f, "type": "numeric"})
+    return {"ml_attr": {"attrs": {"nominal": nominal, "numeric": numeric}, "num_attrs": len(prep.features)}}
+
+
+def assembled(prep: PreparedClaims, max_bins: int) -> DataFrame:
+    """Prepared rows with ``features`` as an ML vector carrying attribute metadata."""
+    meta = feature_metadata(prep, max_bins)
+    return prep.rows.select(
+        "id", "split", "label", array_to_vector("features").alias("features", metadata=meta)
+    )
 
 
 @dataclass
@@ -208,11 +234,12 @@ def evaluate(fit: ClaimsFit) -> DataFrame:
     return metrics.split_metrics(scored, "regression")
 
 
-def score_new(fit: ClaimsFit) -> DataFrame:
+def score_new(prep: PreparedClaims, fit: ClaimsFit) -> DataFrame:
     """``id, predicted_loss`` per distinct prepared new-claim row."""
-    test = fit.rows.filter(F.col("split") == "test").drop("split", "label")
-    distinct = test.dropDuplicates([c for c in test.columns if c != "features"])
-    return fit.model.transform(distinct).select("id", F.col("prediction").alias("predicted_loss"))
+    test = prep.rows.filter(F.col("split") == "test").select("id", "features").dropDuplicates(["id", "features"])
+    meta = feature_metadata(prep, CLAIMS_TREE["max_bins"])
+    vec = test.select("id", array_to_vector("features").alias("features", metadata=meta))
+    return fit.model.transform(vec).select("id", F.col("prediction").alias("predicted_loss"))
 
 
 def tree_rules(spark: SparkSession, fit: ClaimsFit, prep: PreparedClaims) -> DataFrame:
@@ -325,8 +352,6 @@ def prepared_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exported_lines(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the prepared splits as CSV folders and return ``split, line`` as written."""
-    from sylva.session import fresh_path
-
     out = path or fresh_path(spark, "claims-csv")
     export_csv(prepared(spark, data_dir), out)
     return spark.read.text(out).select("split", F.col("value").alias("line"))
@@ -339,7 +364,7 @@ def loss_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predicted_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """``id, predicted_loss`` of every distinct prepared new claim."""
-    return score_new(claims_fit(spark, data_dir))
+    return score_new(prepared(spark, data_dir), claims_fit(spark, data_dir))
 
 
 def loss_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:

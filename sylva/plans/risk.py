@@ -318,7 +318,7 @@ def libsvm_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None
     Lines are stored as ``id<TAB>line`` text, read back, parsed by the
     LIBSVM line rules at width 3 and joined to the cleaned rows by id.
     """
-    from sylva.sources.libsvm import dense_features, read_svm_lines
+    from sylva.sources.libsvm import read_svm_lines
 
     source = clean_risk_rows(read_table(spark, data_dir, "risk_train")).filter("usable")
     lines = source.select("id", libsvm_line(F.col("label"), RISK_FEATURES).alias("line"))
@@ -329,16 +329,19 @@ def libsvm_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None
         F.substring_index("value", "\t", -1).alias("value"),
     )
     parsed, _, _ = read_svm_lines(back, 3, keep=["id"])
-    read_back = parsed.select(
-        "id", "label", dense_features(F.col("indices"), F.col("values"), 3).alias("f")
-    )
+    read_back = parsed.select("id", "label", "indices", "values")
     expected = source.select(
         "id",
         F.col("label").cast("double").alias("e_label"),
-        F.array(*[F.col(c).cast("double") for c in RISK_FEATURES]).alias("e_f"),
+        F.array(*[F.lit(i) for i in range(len(RISK_FEATURES))]).alias("e_indices"),
+        F.array(*[F.col(c).cast("double") for c in RISK_FEATURES]).alias("e_values"),
     )
     joined = expected.join(read_back, "id", "full_outer")
-    differ = ~(F.col("label").eqNullSafe(F.col("e_label")) & F.col("f").eqNullSafe(F.col("e_f")))
+    differ = ~(
+        F.col("label").eqNullSafe(F.col("e_label"))
+        & F.col("indices").eqNullSafe(F.col("e_indices"))
+        & F.col("values").eqNullSafe(F.col("e_values"))
+    )
     return joined.agg(
         F.count(F.col("e_label")).cast("bigint").alias("n_rows"),
         F.count(F.col("label")).cast("bigint").alias("n_read"),

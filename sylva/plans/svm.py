@@ -25,8 +25,8 @@ from sylva.operators import metrics, trees
 from sylva.operators.indexing import slot_categories
 from sylva.operators.splits import holdout_label, sample_rows
 from sylva.plans.common import memo
-from sylva.session import shared_dir
-from sylva.sources.libsvm import parse_pairs, read_svm_lines, to_vector, with_status
+from sylva.session import fresh_path, shared_dir
+from sylva.sources.libsvm import parse_pairs, read_svm_lines, with_status
 from sylva.sources.tables import read_table
 
 MAX_CATEGORIES = 10
@@ -77,30 +77,45 @@ class SvmModel:
     train_rows: int | None = None
 
 
-def featurize(data: SvmData) -> tuple[DataFrame, object, object]:
-    """Vectors, label indices and categorical slots, fitted on training rows."""
-    both = data.train.withColumn("split", F.lit("train")).unionByName(
-        data.test.withColumn("split", F.lit("test"))
-    )
-    vec = both.select(
-        "split",
+def vector_rows(spark: SparkSession, rows: DataFrame, width: int, split: str) -> DataFrame:
+    """``split, label, raw_features`` with sparse vectors of size ``width``.
+
+    The valid lines are written once to the shared folder and read back with
+    Spark's LIBSVM reader at the given width: the copy cuts the lineage of
+    the validation step (lost executors re-read it instead of re-parsing
+    the raw file) and the reader builds sparse vectors natively.
+    """
+    path = fresh_path(spark, f"svm-{split}")
+    rows.select(F.col("_text").alias("value")).write.text(path)
+    vectors = spark.read.format("libsvm").option("numFeatures", int(width)).load(path)
+    return vectors.select(
+        F.lit(split).alias("split"),
         F.col("label").cast("string").alias("label_text"),
-        to_vector(F.col("indices"), F.col("values"), data.width).alias("raw_features"),
+        F.col("features").alias("raw_features"),
     )
-    train_vec = vec.filter(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def featurize(spark: SparkSession, data: SvmData) -> tuple[DataFrame, object, object]:
+    """Vectors, label indices and categorical slots, fitted on training rows.
+
+    The result is persisted: every tree of the evaluation, the impurity
+    comparison and the parameter sweep reads it several times.
+    """
+    train_vec = vector_rows(spark, data.train, data.width, "train")
+    test_vec = vector_rows(spark, data.test, data.width, "test")
     label_model = StringIndexer(
         inputCol="label_text", outputCol="label_index", stringOrderType="frequencyDesc", handleInvalid="keep"
     ).fit(train_vec)
     slot_model = VectorIndexer(
         inputCol="raw_features", outputCol="features", maxCategories=MAX_CATEGORIES, handleInvalid="keep"
     ).fit(train_vec)
-    train_vec.unpersist()
-    indexed = slot_model.transform(label_model.transform(vec)).select("split", "label_index", "features")
-    return indexed, label_model, slot_model
+    both = train_vec.unionByName(test_vec)
+    indexed = slot_model.transform(label_model.transform(both)).select("split", "label_index", "features")
+    return indexed.persist(StorageLevel.MEMORY_AND_DISK), label_model, slot_model
 
 
 def prepared_features(spark: SparkSession, data_dir: str):
-    return memo(spark, ("svm-features", data_dir), lambda: featurize(svm_data(spark, data_dir)))
+    return memo(spark, ("svm-features", data_dir), lambda: featurize(spark, svm_data(spark, data_dir)))
 
 
 def fit(indexed: DataFrame, params: trees.TreeParams):

@@ -20,44 +20,42 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sylva.functions.numbers import INTEGER, NUMBER, NUMBER_RE
+from sylva.functions.numbers import INTEGER, NUMBER
 
 PAIR_RE = f"^{INTEGER}:{NUMBER}$"
+# A whole line of well-formed tokens: a number, then integer:number pairs.
+LINE_RE = f"^{NUMBER}(?: +{INTEGER}:{NUMBER})*$"
+# A pair whose index is zero or negative.
+LOW_INDEX_RE = r"(?:^| )(?:-[0-9]+|\+?0+):"
+# Index and value of every pair.
+INDEX_RE = f" ([+-]?[0-9]+):"
+VALUE_RE = f":({NUMBER})"
 STATUSES = ["empty", "comment", "bad_number", "bad_index", "not_ascending", "too_wide", "valid"]
+MAX_INDEX = 2**31 - 1
 
 
-def _tokens(value: Column) -> Column:
-    return F.split(F.trim(value), " +")
-
-
-def _pairs(value: Column) -> Column:
-    toks = _tokens(value)
-    return F.slice(toks, 2, F.greatest(F.size(toks) - 1, F.lit(0)))
-
-
-def _raw_indices(pairs: Column) -> Column:
-    return F.transform(pairs, lambda p: F.substring_index(p, ":", 1).try_cast("bigint"))
+def _indices(text: Column) -> Column:
+    """One-based pair indices of a trimmed, well-formed line (bigint, null on overflow)."""
+    return F.regexp_extract_all(text, F.lit(INDEX_RE), 1).try_cast("array<bigint>")
 
 
 def line_status(value: Column, width: Column | int | None = None) -> Column:
-    """Status of a LIBSVM line (see module docstring)."""
+    """Status of a LIBSVM line (see module docstring).
+
+    Checks are whole-line regular expressions and native array functions,
+    so every step runs in generated code and the line is split once.
+    """
     text = F.trim(value)
-    toks = _tokens(value)
-    pairs = _pairs(value)
-    idx = _raw_indices(pairs)
-    n = F.size(idx)
-    bad_number = ~toks[0].rlike(NUMBER_RE) | ~F.forall(pairs, lambda p: p.rlike(PAIR_RE))
-    bad_index = F.exists(idx, lambda i: i.isNull() | (i < 1))
-    not_ascending = (n > 1) & F.exists(
-        F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
-        lambda k: F.element_at(idx, k + 1) <= F.element_at(idx, k),
-    )
+    idx = _indices(text)
     status = (
         F.when(value.isNull() | (text == ""), "empty")
         .when(text.startswith("#"), "comment")
-        .when(bad_number, "bad_number")
-        .when(bad_index, "bad_index")
-        .when(not_ascending, "not_ascending")
+        .when(~text.rlike(LINE_RE), "bad_number")
+        .when(
+            text.rlike(LOW_INDEX_RE) | F.exists(idx, lambda i: i.isNull() | (i > MAX_INDEX)),
+            "bad_index",
+        )
+        .when(idx != F.array_sort(F.array_distinct(idx)), "not_ascending")
     )
     if width is not None:
         w = width if isinstance(width, Column) else F.lit(width)
@@ -78,24 +76,21 @@ def parse_pairs(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     status is ``valid``.
     """
     keep = list(keep or [])
-    pairs = _pairs(F.col("value"))
+    text = F.trim(F.col("value"))
+    one_based = F.regexp_extract_all(text, F.lit(INDEX_RE), 1).cast("array<int>")
     return lines.select(
         *keep,
-        F.trim(F.col("value")).alias("_text"),
-        _tokens(F.col("value"))[0].cast("double").alias("label"),
-        F.transform(pairs, lambda p: (F.substring_index(p, ":", 1).cast("int") - 1)).alias(
-            "indices"
-        ),
-        F.transform(pairs, lambda p: F.substring_index(p, ":", -1).cast("double")).alias(
-            "values"
-        ),
+        text.alias("_text"),
+        F.regexp_extract(text, f"^({NUMBER})", 1).cast("double").alias("label"),
+        one_based.alias("_one_based"),
+        F.regexp_extract_all(text, F.lit(VALUE_RE), 1).cast("array<double>").alias("values"),
     ).select(
         *keep,
         "_text",
         "label",
-        "indices",
+        F.transform("_one_based", lambda i: i - 1).alias("indices"),
         "values",
-        F.coalesce(F.array_max("indices") + 1, F.lit(0)).alias("width"),
+        F.coalesce(F.array_max("_one_based"), F.lit(0)).alias("width"),
     )
 
 

@@ -23,7 +23,7 @@ SELECT value, text, toks, idx,
        WHEN starts_with(text, '#') THEN 'comment'
        WHEN NOT regexp_full_match(toks[1], '{NUMBER_RE}')
             OR len(list_filter(toks[2:], lambda x: NOT regexp_full_match(x, '{PAIR_RE}'))) > 0 THEN 'bad_number'
-       WHEN len(list_filter(idx, lambda i: i IS NULL OR i < 1)) > 0 THEN 'bad_index'
+       WHEN len(list_filter(idx, lambda i: i IS NULL OR i < 1 OR i > 2147483647)) > 0 THEN 'bad_index'
        WHEN len(idx) > 1 AND len(list_filter(range(1, len(idx)), lambda k: idx[k + 1] <= idx[k])) > 0 THEN 'not_ascending'
        {too_wide}
        ELSE 'valid' END AS status

@@ -8,7 +8,7 @@ feature order and are appended to an output table, repeats kept.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StringIndexerModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +17,7 @@ from sylva.sources.tables import CLAIM_TEST_SCHEMA
 from sylva.streaming.common import StreamPaths, drain, file_source, start_append
 
 
-def start(spark: SparkSession, source_path: str, indexer: StringIndexerModel, features: list[str],
+def start(spark: SparkSession, source_path: str, indexer: PipelineModel, features: list[str],
           paths: StreamPaths, max_files_per_trigger: int | None = None, available_now: bool = True):
     stream = file_source(spark, source_path, CLAIM_TEST_SCHEMA, max_files_per_trigger)
     bad = incomplete(stream)
@@ -29,7 +29,7 @@ def start(spark: SparkSession, source_path: str, indexer: StringIndexerModel, fe
     return q_out, q_bad
 
 
-def run(spark: SparkSession, source_path: str, indexer: StringIndexerModel, features: list[str],
+def run(spark: SparkSession, source_path: str, indexer: PipelineModel, features: list[str],
         paths: StreamPaths, max_files_per_trigger: int | None = None) -> DataFrame:
     drain(*start(spark, source_path, indexer, features, paths, max_files_per_trigger))
     return spark.read.parquet(paths.output).select("id", "features")
