@@ -15,10 +15,16 @@ def _bucket(key: str, salt: str) -> str:
     return f"(('0x' || substr(md5('{salt}:' || CAST({key} AS VARCHAR)), 1, 8))::BIGINT % 10000)"
 
 
+def _nan(column: str) -> str:
+    # Read as text: DuckDB folds isnan() to false from Parquet statistics
+    # that do not record NaN.
+    return f"lower(CAST({column} AS VARCHAR)) IN ('nan', '-nan')"
+
+
 def _incomplete(with_loss: bool) -> str:
     terms = ["id IS NULL"] + [f"{c} IS NULL" for c in CLAIM_CATEGORICAL]
     conts = CLAIM_CONTINUOUS + (["loss"] if with_loss else [])
-    terms += [f"({c} IS NULL OR isnan({c}))" for c in conts]
+    terms += [f"({c} IS NULL OR {_nan(c)})" for c in conts]
     return "(" + " OR ".join(terms) + ")"
 
 
@@ -44,7 +50,7 @@ def _null_columns() -> str:
     for table, with_loss in (("claim_train", True), ("claim_test", False)):
         cols = ["id"] + CLAIM_CATEGORICAL + CLAIM_CONTINUOUS + (["loss"] if with_loss else [])
         for c in cols:
-            nan = f"count(*) FILTER (WHERE isnan({c}))" if c in CLAIM_CONTINUOUS or c == "loss" else "0"
+            nan = f"count(*) FILTER (WHERE {_nan(c)})" if c in CLAIM_CONTINUOUS or c == "loss" else "0"
             parts.append(
                 f"SELECT '{table}' AS table_name, '{c}' AS column_name, "
                 f"count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS n_null, ({nan})::BIGINT AS n_nan FROM {table}"
