@@ -78,3 +78,23 @@ def holdout_label(key: Column, frac_test: float, salt: str = SPLIT_SALT) -> Colu
     """
     _check_fraction(frac_test, upper_inclusive=False)
     return split_label(key, frac_test, "test", "train", salt)
+
+
+def train_test(
+    train: DataFrame, test: DataFrame | None = None, frac_test: float = 0.2, key: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Training and test rows: a supplied test table wins, else a holdout.
+
+    Without ``test``, a ``frac_test`` share of ``train`` is held out by the
+    hash of ``key`` (repeatable) or, without a key, by Spark's random split.
+    """
+    _check_fraction(frac_test, upper_inclusive=False)
+    if test is not None:
+        return train, test
+    if key is not None:
+        held = md5_bucket(key) < F.lit(int(round(frac_test * BUCKETS)))
+        return train.filter(~held), train.filter(held)
+    if frac_test == 0.0:
+        return train, train.limit(0)
+    rest, held = train.randomSplit([1.0 - frac_test, frac_test], seed=12345)
+    return rest, held

@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sylva.operators import metrics, trees
+from sylva.operators import trees
+from sylva.plans.evaluate import train_and_evaluate
 from sylva.operators.splits import holdout_label
 from sylva.sources.points import parse_points
 from sylva.sources.tables import read_table
@@ -43,14 +43,15 @@ def evaluate(lines: DataFrame, width: int = WIDTH, frac_test: float = FRAC_TEST)
     tagged = rows.select(
         holdout_label(F.col("_text"), frac_test).alias("split"),
         "label",
-        array_to_vector("features").alias("raw_features"),
+        array_to_vector("features").alias("features"),
+    )
+    params = trees.TreeParams(**DENSE_TREE)
+    model, table = train_and_evaluate(
+        tagged.filter(F.col("split") == "train").drop("split"),
+        tagged.filter(F.col("split") == "test").drop("split"),
+        params,
+        MAX_CATEGORIES,
     )
-    slot_model = VectorIndexer(
-        inputCol="raw_features", outputCol="features", maxCategories=MAX_CATEGORIES, handleInvalid="keep"
-    ).fit(tagged.filter(F.col("split") == "train"))
-    indexed = slot_model.transform(tagged)
-    model = trees.fit_tree(indexed.filter(F.col("split") == "train"), trees.TreeParams(**DENSE_TREE))
-    table = metrics.split_metrics(model.transform(indexed), "regression")
     return DenseResult(table, rejected.unionByName(wrong), model)
 
 

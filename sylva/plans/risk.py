@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylva.functions.hashing import md5_bucket
+from sylva.functions.encode import libsvm_line
 from sylva.functions.numbers import integral_code
-from sylva.operators import metrics, trees
+from sylva.operators import columns, metrics, trees
 from sylva.operators.indexing import category_index, label_dictionary
 from sylva.operators.sinks import write_table, write_text
 from sylva.plans.common import memo
@@ -179,21 +180,13 @@ def feature_index(risk_train: DataFrame) -> DataFrame:
 
 def row_tokens(risk_train: DataFrame) -> DataFrame:
     """``id, tokens``: the raw cells of each record as stored, column by column."""
-    return risk_train.select("id", F.array(*[F.col(c) for c in RISK_FEATURES + ["label"]]).alias("tokens"))
-
-
-def libsvm_line(label, codes: list[str]):
-    """``label 1:c1 2:c2 ...`` with integer codes, zeros kept, no trailing space."""
-    parts = [label.cast("string")]
-    for i, c in enumerate(codes, start=1):
-        parts += [F.lit(f" {i}:"), F.col(c).cast("string")]
-    return F.concat(*parts)
+    return columns.row_tokens(risk_train, RISK_FEATURES + ["label"], key="id")
 
 
 def encode_training(risk_train: DataFrame) -> DataFrame:
     """``id, line``: usable records as labelled LIBSVM lines."""
     rows = clean_risk_rows(risk_train).filter("usable")
-    return rows.select("id", libsvm_line(F.col("label"), RISK_FEATURES).alias("line"))
+    return rows.select("id", libsvm_line(F.col("label"), [F.col(c) for c in RISK_FEATURES]).alias("line"))
 
 
 def clean_preview(risk_preview: DataFrame) -> DataFrame:
@@ -207,7 +200,7 @@ def clean_preview(risk_preview: DataFrame) -> DataFrame:
 
 def encode_preview(risk_preview: DataFrame) -> DataFrame:
     """``id, line``: preview records as LIBSVM lines with the placeholder label 0."""
-    return clean_preview(risk_preview).select("id", libsvm_line(F.lit(0), RISK_FEATURES).alias("line"))
+    return clean_preview(risk_preview).select("id", libsvm_line(F.lit(0), [F.col(c) for c in RISK_FEATURES]).alias("line"))
 
 
 def score_preview(fit_model: PipelineModel, risk_preview: DataFrame, category_values: dict) -> DataFrame:
@@ -321,7 +314,7 @@ def libsvm_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None
     from sylva.sources.libsvm import read_svm_lines
 
     source = clean_risk_rows(read_table(spark, data_dir, "risk_train")).filter("usable")
-    lines = source.select("id", libsvm_line(F.col("label"), RISK_FEATURES).alias("line"))
+    lines = source.select("id", libsvm_line(F.col("label"), [F.col(c) for c in RISK_FEATURES]).alias("line"))
     out = path or fresh_path(spark, "risk-roundtrip")
     write_text(lines.select(F.concat(F.col("id").cast("string"), F.lit("\t"), F.col("line")).alias("value")), out)
     back = spark.read.text(out).select(
