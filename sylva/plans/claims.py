@@ -382,3 +382,43 @@ def streamed_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     prep = prepared(spark, data_dir)
     paths = StreamPaths(fresh_path(spark, "claims-stream"))
     return claims_stream.run(spark, stream_path(data_dir, "claim_test"), prep.indexer, prep.features, paths)
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``feature, importance`` of the claim loss tree, summing to 1.
+
+    Importance is the tree's total variance reduction per feature,
+    weighted by the rows each split covers, as Spark ML computes it.
+    """
+    fit = claims_fit(spark, data_dir)
+    prep = prepared(spark, data_dir)
+    weights = fit.model.featureImportances.toArray().tolist()
+    rows = [(f, float(w)) for f, w in zip(prep.features, weights)]
+    return spark.createDataFrame(rows, "feature string, importance double")
+
+
+def level_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per categorical column and level: share among training and new claims.
+
+    ``train_share`` and ``test_share`` are the level's share of non-null
+    cells in each table, ``share_diff`` their difference; levels missing
+    from one table have share 0 there.  Large differences flag drift
+    before new claims are scored with dictionaries fitted on old ones.
+    """
+    t = _tables(spark, data_dir)
+    parts = []
+    for name, df in t.items():
+        counts = categories.level_counts([df], CLAIM_CATEGORICAL).withColumn("table_name", F.lit(name))
+        parts.append(counts)
+    counts = parts[0].unionByName(parts[1])
+    totals = counts.groupBy("table_name", "column_name").agg(F.sum("n_rows").alias("n_total"))
+    shares = counts.join(totals, ["table_name", "column_name"]).select(
+        "table_name", "column_name", "level", (F.col("n_rows") / F.col("n_total")).alias("share")
+    )
+    wide = shares.groupBy("column_name", "level").pivot("table_name", ["claim_train", "claim_test"]).agg(F.first("share"))
+    return wide.select(
+        "column_name",
+        "level",
+        F.coalesce(F.col("claim_train"), F.lit(0.0)).alias("train_share"),
+        F.coalesce(F.col("claim_test"), F.lit(0.0)).alias("test_share"),
+    ).withColumn("share_diff", F.col("test_share") - F.col("train_share"))

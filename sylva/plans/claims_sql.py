@@ -177,3 +177,17 @@ FROM numbered JOIN coded USING (rid)
 PREPARE_CLAIMS_SQL = _prepare()
 
 STREAM_PREPARE_CLAIM_TEST_SQL = f"SELECT id, features FROM ({PREPARE_CLAIMS_SQL}) WHERE split = 'test'"
+
+CLAIMS_LEVEL_DRIFT_SQL = f"""
+WITH tr AS ({_level_pairs(("claim_train",))}),
+te AS ({_level_pairs(("claim_test",))}),
+c AS (SELECT 'claim_train' AS t, column_name, level, count(*) AS n FROM tr GROUP BY ALL
+      UNION ALL SELECT 'claim_test', column_name, level, count(*) FROM te GROUP BY ALL),
+s AS (SELECT t, column_name, level, n / sum(n) OVER (PARTITION BY t, column_name) AS share FROM c)
+SELECT column_name, level,
+       coalesce(max(share) FILTER (WHERE t = 'claim_train'), 0.0) AS train_share,
+       coalesce(max(share) FILTER (WHERE t = 'claim_test'), 0.0) AS test_share,
+       coalesce(max(share) FILTER (WHERE t = 'claim_test'), 0.0)
+         - coalesce(max(share) FILTER (WHERE t = 'claim_train'), 0.0) AS share_diff
+FROM s GROUP BY column_name, level
+"""

@@ -351,3 +351,16 @@ def streamed_preview_predictions(spark: SparkSession, data_dir: str) -> DataFram
     fit = risk_fit(spark, data_dir)
     paths = StreamPaths(fresh_path(spark, "preview-stream"))
     return risk_stream.run(spark, stream_path(data_dir, "risk_preview"), fit.model_path, paths)
+
+
+def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``id, bad_cells``: records left out of training, one per id, with the unusable cells.
+
+    A cell is unusable when its trimmed text is not an integral number
+    (null included); ``bad_cells`` names those columns in table order.
+    """
+    cols = RISK_FEATURES + ["label"]
+    rows = read_table(spark, data_dir, "risk_train").select("id", *cols).dropDuplicates(["id"])
+    flags = [F.when(integral_code(F.col(c)).isNull(), F.lit(c)) for c in cols]
+    tagged = rows.select("id", F.filter(F.array(*flags), lambda x: x.isNotNull()).alias("bad_cells"))
+    return tagged.filter(F.size("bad_cells") > 0)

@@ -73,3 +73,12 @@ WITH u AS (SELECT label::VARCHAR AS label, {BUCKET} < 7000 AS is_train FROM {USA
 SELECT (SELECT count(DISTINCT label) FROM u WHERE is_train)::INTEGER AS n_classes_fitted,
        (SELECT count(DISTINCT label) FROM u WHERE NOT is_train)::INTEGER AS n_classes_test
 """
+
+RISK_QUARANTINE_SQL = f"""
+WITH coded AS (SELECT id, {_code('cat_1')} AS c1, {_code('cat_2')} AS c2, {_code('cat_3')} AS c3,
+                      {_code('label')} AS l FROM (SELECT DISTINCT id, cat_1, cat_2, cat_3, label FROM risk_train)),
+flags AS (SELECT id, list_filter([CASE WHEN c1 IS NULL THEN 'cat_1' END, CASE WHEN c2 IS NULL THEN 'cat_2' END,
+                                  CASE WHEN c3 IS NULL THEN 'cat_3' END, CASE WHEN l IS NULL THEN 'label' END],
+                                 lambda x: x IS NOT NULL) AS bad_cells FROM coded)
+SELECT id, bad_cells FROM flags WHERE len(bad_cells) > 0
+"""

@@ -130,3 +130,10 @@ def test_points_model_roundtrip_and_confusion(spark, sf001):
     assert {r.prediction for r in scored} <= {float(i) for i in range(10)}
     with pytest.raises(Exception):
         points.fit_points(spark, points.read_table(spark, sf001, "point_lines"), fit.model_path)
+
+
+def test_feature_importance_sums_to_one(spark, sf001):
+    rows = claims.feature_importance(spark, sf001).collect()
+    assert len(rows) == 125 and abs(sum(r.importance for r in rows) - 1.0) < 1e-9
+    used = {r.feature for r in claims.loss_tree_rules(spark, sf001).collect() if not r.is_leaf}
+    assert {r.feature for r in rows if r.importance > 0} == used

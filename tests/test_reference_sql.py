@@ -35,6 +35,8 @@ CASES = [
     ("risk_labels", risk.risk_labels, risk_sql.INDEX_RISK_LABELS_SQL),
     ("risk_slots", risk.risk_slots, risk_sql.INDEX_RISK_FEATURES_SQL),
     ("risk_classes", risk.risk_classes, risk_sql.RISK_CLASS_COUNT_SQL),
+    ("risk_quarantine", risk.quarantined_records, risk_sql.RISK_QUARANTINE_SQL),
+    ("level_drift", claims.level_drift, claims_sql.CLAIMS_LEVEL_DRIFT_SQL),
     ("parse_svm", svm.training_rows, lines_sql.PARSE_SVM_LINES_SQL),
     ("parse_svm_test", svm.test_rows, lines_sql.PARSE_SVM_TEST_FIXED_WIDTH_SQL),
     ("svm_status", svm.line_statuses, lines_sql.VALIDATE_SVM_LINES_SQL),
