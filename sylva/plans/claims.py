@@ -170,6 +170,24 @@ def prepared(spark: SparkSession, data_dir: str) -> PreparedClaims:
     )
 
 
+def prepare_job(
+    spark: SparkSession, claim_train: DataFrame, claim_test: DataFrame, out_dir: str, overwrite: bool = False
+) -> PreparedClaims:
+    """The whole preparation job with its outputs.
+
+    Writes ``out_dir/csv`` (one header-less CSV folder per split),
+    ``out_dir/split_counts`` (rows kept and dropped per split) and
+    ``out_dir/dictionary`` (level indices per column); an existing path
+    fails unless ``overwrite``.
+    """
+    prep = prepare(spark, claim_train, claim_test)
+    mode = "overwrite" if overwrite else "errorifexists"
+    split_counts(claim_train, claim_test).write.mode(mode).parquet(f"{out_dir}/split_counts")
+    prep.dictionary.write.mode(mode).parquet(f"{out_dir}/dictionary")
+    export_csv(prep, f"{out_dir}/csv", overwrite)
+    return prep
+
+
 def csv_lines(prep: PreparedClaims) -> DataFrame:
     """``split, line``: id, label (empty for new claims) and features, comma-separated."""
     line = F.concat_ws(

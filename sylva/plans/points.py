@@ -115,11 +115,24 @@ def train_save_score(
     return scored
 
 
-def roundtrip_check(fit: PointsFit, keyed_lines: DataFrame) -> DataFrame:
-    """``n_scored, n_differ``: valid keyed rows scored before and after reload."""
+def roundtrip_check(fit: PointsFit, keyed_lines: DataFrame, path: str, overwrite: bool = False) -> DataFrame:
+    """``n_scored, n_differ``: valid keyed rows scored before saving and after reloading.
+
+    The model is saved to ``path`` (an existing path fails unless
+    ``overwrite``) and loaded back from there.
+    """
     rows, _ = keyed_rows(keyed_lines)
+    writer = fit.model.write()
+    if overwrite:
+        writer = writer.overwrite()
+    writer.save(path)
     before = fit.model.copy().setPredictionCol("p_before").setRawPredictionCol("r_before").setProbabilityCol("q_before")
-    after = reload(fit).setPredictionCol("p_after").setRawPredictionCol("r_after").setProbabilityCol("q_after")
+    after = (
+        DecisionTreeClassificationModel.load(path)
+        .setPredictionCol("p_after")
+        .setRawPredictionCol("r_after")
+        .setProbabilityCol("q_after")
+    )
     scored = after.transform(before.transform(_vectors(rows)))
     return scored.agg(
         F.count(F.lit(1)).cast("bigint").alias("n_scored"),
@@ -192,7 +205,9 @@ def saved_model_scores(spark: SparkSession, data_dir: str, out_path: str | None
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    return roundtrip_check(points_fit(spark, data_dir), read_table(spark, data_dir, "keyed_lines"))
+    """Save the ten-class tree to a fresh path, reload it and compare predictions."""
+    fit = points_fit(spark, data_dir)
+    return roundtrip_check(fit, read_table(spark, data_dir, "keyed_lines"), fresh_path(spark, "points-roundtrip"))
 
 
 def misclassified_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,7 +219,8 @@ def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def binary_probe(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fit_and_probe(spark, read_table(spark, data_dir, "binary_lines"))
+    """Fit the binary tree, write its rule table, and score the what-if cases."""
+    return fit_and_probe(spark, read_table(spark, data_dir, "binary_lines"), rules_path=fresh_path(spark, "binary-rules"))
 
 
 def streamed_keyed_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,7 +108,7 @@ def fit_risk(spark: SparkSession, risk_train: DataFrame, model_path: str | None
     test = rows.filter(F.col("split") == "test")
     assembler = VectorAssembler(inputCols=RISK_FEATURES, outputCol="raw_features")
     slot_model = VectorIndexer(
-        inputCol="raw_features", outputCol="features", maxCategories=MAX_CATEGORIES
+        inputCol="raw_features", outputCol="features", maxCategories=MAX_CATEGORIES, handleInvalid="keep"
     ).fit(assembler.transform(rows))
     label_model = StringIndexer(
         inputCol="label_text", outputCol="label_index", stringOrderType="frequencyDesc"
@@ -203,13 +203,14 @@ def encode_preview(risk_preview: DataFrame) -> DataFrame:
     return clean_preview(risk_preview).select("id", libsvm_line(F.lit(0), [F.col(c) for c in RISK_FEATURES]).alias("line"))
 
 
-def score_preview(fit_model: PipelineModel, risk_preview: DataFrame, category_values: dict) -> DataFrame:
-    """``id, predicted_label`` for preview records with usable, known cells."""
+def score_preview(fit_model: PipelineModel, risk_preview: DataFrame) -> DataFrame:
+    """``id, predicted_label`` for preview records with usable feature cells.
+
+    A code the slot dictionary never saw is kept apart from the known
+    categories and follows the right branch of every categorical split.
+    """
     rows = clean_preview(risk_preview).select("id", *[F.col(c).cast("double").alias(c) for c in RISK_FEATURES])
-    cond = F.lit(True)
-    for slot, mapping in category_values.items():
-        cond = cond & F.col(RISK_FEATURES[slot]).isin(list(mapping.values()))
-    return fit_model.transform(rows.filter(cond)).select("id", "predicted_label")
+    return fit_model.transform(rows).select("id", "predicted_label")
 
 
 def classify_risk(spark: SparkSession, risk_train: DataFrame, out_dir: str | None = None, overwrite: bool = False) -> RiskFit:
@@ -255,7 +256,7 @@ def preview_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score new records with the saved classifier, reloaded from storage."""
     fit = risk_fit(spark, data_dir)
     model = PipelineModel.load(fit.model_path)
-    return score_preview(model, read_table(spark, data_dir, "risk_preview"), fit.category_values)
+    return score_preview(model, read_table(spark, data_dir, "risk_preview"))
 
 
 def risk_error(spark: SparkSession, data_dir: str) -> DataFrame:

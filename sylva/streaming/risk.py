@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylva.functions.numbers import integral_code
-from sylva.operators.trees import category_values_of
 from sylva.sources.tables import RISK_FEATURES, RISK_PREVIEW_SCHEMA
 from sylva.streaming.common import StreamPaths, drain, file_source, start_append
 
@@ -34,30 +33,20 @@ def start(
 ):
     """Start the scoring and quarantine queries; returns both."""
     model = PipelineModel.load(model_path)
-    known = category_values_of(model.stages[1])
     stream = file_source(spark, source_path, RISK_PREVIEW_SCHEMA, max_files_per_trigger)
     coded = _coded(stream)
-    ok = F.lit(True)
+    usable = F.lit(True)
     for c in RISK_FEATURES:
-        ok = ok & F.col(c).isNotNull()
-    for slot, mapping in known.items():
-        ok = ok & F.col(RISK_FEATURES[slot]).isin(list(mapping.values()))
-    scored = model.transform(coded.filter(ok).dropDuplicates(["id"])).select("id", "predicted_label")
+        usable = usable & F.col(c).isNotNull()
+    scored = model.transform(coded.filter(usable).dropDuplicates(["id"])).select("id", "predicted_label")
+    unusable = F.lit(False)
+    for c in RISK_FEATURES:
+        unusable = unusable | integral_code(F.col(c)).isNull()
     q_out = start_append(scored, "parquet", paths.output, paths.checkpoint("scores"), available_now)
-    q_bad = start_append(_quarantined(stream, known), "parquet", paths.quarantine, paths.checkpoint("quarantine"), available_now)
+    q_bad = start_append(stream.filter(unusable), "parquet", paths.quarantine, paths.checkpoint("quarantine"), available_now)
     return q_out, q_bad
 
 
-def _quarantined(stream: DataFrame, known: dict) -> DataFrame:
-    bad = F.lit(False)
-    for c in RISK_FEATURES:
-        bad = bad | integral_code(F.col(c)).isNull()
-    for slot, mapping in known.items():
-        code = integral_code(F.col(RISK_FEATURES[slot])).cast("double")
-        bad = bad | (code.isNotNull() & ~code.isin(list(mapping.values())))
-    return stream.filter(bad)
-
-
 def run(spark: SparkSession, source_path: str, model_path: str, paths: StreamPaths, max_files_per_trigger: int | None = None) -> DataFrame:
     """Drain the stream and return the accumulated ``id, predicted_label``."""
     drain(*start(spark, source_path, model_path, paths, max_files_per_trigger))
