@@ -139,14 +139,14 @@ def test_feature_importance_sums_to_one(spark, sf001):
     assert {r.feature for r in rows if r.importance > 0} == used
 
 
-def test_prepare_job_writes_its_outputs(spark, odd_dir, tmp_path):
-    tr = claims.read_table(spark, odd_dir, "claim_train")
-    te = claims.read_table(spark, odd_dir, "claim_test")
+def test_prepare_job_writes_its_outputs(spark, sf001, tmp_path):
+    tr = claims.read_table(spark, sf001, "claim_train")
+    te = claims.read_table(spark, sf001, "claim_test")
     out = str(tmp_path / "prep")
     prep = claims.prepare_job(spark, tr, te, out)
     counts = {r.split: r.n_kept for r in spark.read.parquet(out + "/split_counts").collect()}
     lines = spark.read.text(out + "/csv").groupBy("split").count().collect()
-    assert {r.split: r["count"] for r in lines} == counts
+    assert {r.split: r["count"] for r in lines} == counts and sum(counts.values()) > 0
     assert spark.read.parquet(out + "/dictionary").count() == prep.dictionary.count()
     with pytest.raises(Exception):
         claims.prepare_job(spark, tr, te, out)
