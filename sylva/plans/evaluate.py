@@ -41,11 +41,13 @@ def fit_pipeline(
         )
     )
     stages.append(trees.estimator(params, label_col=label, features_col="_indexed"))
-    data = train.persist(StorageLevel.MEMORY_AND_DISK)
+    cached_here = not train.is_cached
+    data = train.persist(StorageLevel.MEMORY_AND_DISK) if cached_here else train
     try:
         return Pipeline(stages=stages).fit(data)
     finally:
-        data.unpersist()
+        if cached_here:
+            data.unpersist()
 
 
 def train_and_evaluate(

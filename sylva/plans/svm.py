@@ -187,10 +187,10 @@ def tune(spark: SparkSession, data_dir: str, depths=DEPTHS, min_instances=MIN_IN
     """One Gini tree per (max_depth, min_instances); train and test accuracy.
 
     Trees are fitted concurrently from a thread pool (Spark schedules the
-    jobs side by side) on training rows persisted once for the sweep.
+    jobs side by side) on the feature rows persisted once by
+    :func:`featurize`.
     """
-    indexed, _, _ = prepared_features(spark, data_dir)
-    data = indexed.persist(StorageLevel.MEMORY_AND_DISK)
+    data, _, _ = prepared_features(spark, data_dir)  # persisted once for every tree
     grid = [(d, m) for d in depths for m in min_instances]
 
     def one(setting):
@@ -201,11 +201,8 @@ def tune(spark: SparkSession, data_dir: str, depths=DEPTHS, min_instances=MIN_IN
         vals = {r["split"]: r["value"] for r in acc.filter(F.col("metric") == "accuracy").collect()}
         return (d, m, vals.get("train"), vals.get("test"), int(tree.numNodes))
 
-    try:
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            rows = list(pool.map(one, grid))
-    finally:
-        data.unpersist()
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        rows = list(pool.map(one, grid))
     return spark.createDataFrame(
         rows, "max_depth int, min_instances int, train_accuracy double, test_accuracy double, n_nodes int"
     )
