@@ -1,4 +1,4 @@
-"""Reference SQL for the claims reports, for DuckDB over the raw tables.
+"""The claims reports restated as DuckDB SQL over the raw tables.
 
 Each constant states, in plain SQL over views named like the tables, what
 the matching query in :mod:`sylva.plans.claims` returns; the tests run

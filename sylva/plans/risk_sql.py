@@ -1,4 +1,4 @@
-"""Reference SQL for the risk-record reports, for DuckDB over the raw tables.
+"""The risk-record reports restated as DuckDB SQL over the raw tables.
 
 The cleaning rule (a cell is usable when its trimmed text is an integral
 number) and the id hash split are restated in SQL so the Spark jobs of

@@ -1,4 +1,4 @@
-"""Reference SQL for the line readers, for DuckDB over the raw line tables.
+"""The line readers restated as DuckDB SQL over the raw line tables.
 
 The LIBSVM, labelled-point and comma-separated line rules of
 :mod:`sylva.sources.libsvm` and :mod:`sylva.sources.points` restated as

@@ -1,4 +1,4 @@
-"""Every query with an exact answer matches its reference SQL in DuckDB.
+"""Every query with an exact answer matches its SQL restatement in DuckDB.
 
 Run at sf0.01 and on the small table set with nulls, repeated rows and
 repeated keys.
@@ -63,7 +63,7 @@ def con(data_dir):
 
 
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data_dir, con, name, query, sql):
+def test_matches_duckdb_sql(spark, data_dir, con, name, query, sql):
     assert_same(query(spark, data_dir), con, sql)
 
 
