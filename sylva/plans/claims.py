@@ -236,6 +236,7 @@ class ClaimsFit:
 
 
 def fit_regressor(spark: SparkSession, prep: PreparedClaims) -> ClaimsFit:
+    """Fit the variance tree on the ``train`` rows of the prepared claims."""
     params = trees.TreeParams(**CLAIMS_TREE)
     rows = assembled(prep, params.max_bins)
     model = trees.fit_tree(rows.filter(F.col("split") == "train"), params)
@@ -243,6 +244,7 @@ def fit_regressor(spark: SparkSession, prep: PreparedClaims) -> ClaimsFit:
 
 
 def claims_fit(spark: SparkSession, data_dir: str) -> ClaimsFit:
+    """The claim loss tree of ``data_dir``, fitted once per application."""
     return memo(spark, ("claims-fit", data_dir), lambda: fit_regressor(spark, prepared(spark, data_dir)))
 
 
@@ -261,6 +263,7 @@ def score_new(prep: PreparedClaims, fit: ClaimsFit) -> DataFrame:
 
 
 def tree_rules(spark: SparkSession, fit: ClaimsFit, prep: PreparedClaims) -> DataFrame:
+    """The claim loss tree as a node table named by feature."""
     return trees.node_table(spark, fit.model, prep.features)
 
 
@@ -330,6 +333,7 @@ def split_training_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def claim_split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, kept rows and dropped incomplete rows per split of the preparation."""
     t = _tables(spark, data_dir)
     return split_counts(t["claim_train"], t["claim_test"])
 

@@ -56,6 +56,7 @@ def evaluate(lines: DataFrame, width: int = WIDTH, frac_test: float = FRAC_TEST)
 
 
 def evaluate_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and RMSE of the labelled-point regression tree on training and held-out rows."""
     return evaluate(read_table(spark, data_dir, "dense_lines")).metrics
 
 

@@ -73,6 +73,7 @@ def fit_points(spark: SparkSession, lines: DataFrame, model_path: str | None = N
 
 
 def points_fit(spark: SparkSession, data_dir: str) -> PointsFit:
+    """The ten-class tree of ``data_dir``, fitted and saved once per application."""
     return memo(spark, ("points", data_dir), lambda: fit_points(spark, read_table(spark, data_dir, "point_lines")))
 
 
@@ -141,6 +142,7 @@ def roundtrip_check(fit: PointsFit, keyed_lines: DataFrame, path: str, overwrite
 
 
 def binary_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid label-first binary lines ``label, features`` and rejected lines."""
     rows, rejected = parse_delimited(lines, BINARY_FIELDS, label="first")
     return rows.drop("_text"), rejected
 
@@ -211,10 +213,12 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def misclassified_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out labelled points the ten-class tree gets wrong."""
     return metrics.misclassified(held_out_scored(points_fit(spark, data_dir)))
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out labelled points counted by true and predicted label."""
     return metrics.confusion(held_out_scored(points_fit(spark, data_dir)))
 
 

@@ -260,34 +260,42 @@ def preview_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test error of the risk classifier: wrong held-out rows over all held-out rows."""
     return error_report(risk_fit(spark, data_dir))
 
 
 def risk_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes in the fitted label dictionary and among held-out rows."""
     return class_count(risk_fit(spark, data_dir))
 
 
 def risk_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk tree as one row per node, with decoded labels and raw codes."""
     return tree_rules(spark, risk_fit(spark, data_dir))
 
 
 def risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Depth, node count and leaf count of the risk tree."""
     return trees.tree_summary(risk_rules(spark, data_dir))
 
 
 def risk_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label dictionary of the training split, most frequent label first."""
     return label_index(risk_fit(spark, data_dir))
 
 
 def risk_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which feature slots are categorical (at most three values) and their value indices."""
     return feature_index(read_table(spark, data_dir, "risk_train"))
 
 
 def risk_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw risk records cleaned to integer codes, one per id, with a usable flag."""
     return clean_risk_rows(read_table(spark, data_dir, "risk_train"))
 
 
 def risk_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw risk record as the array of its cells."""
     return row_tokens(read_table(spark, data_dir, "risk_train"))
 
 

@@ -55,6 +55,7 @@ def load(train_lines: DataFrame, test_lines: DataFrame | None = None) -> SvmData
 
 
 def svm_data(spark: SparkSession, data_dir: str) -> SvmData:
+    """Validated training and test lines of ``data_dir``, parsed once per application."""
     return memo(
         spark,
         ("svm-data", data_dir),
@@ -115,6 +116,7 @@ def featurize(spark: SparkSession, data: SvmData) -> tuple[DataFrame, object, ob
 
 
 def prepared_features(spark: SparkSession, data_dir: str):
+    """Feature vectors and dictionaries of ``data_dir``, built once per application."""
     return memo(spark, ("svm-features", data_dir), lambda: featurize(spark, svm_data(spark, data_dir)))
 
 
@@ -143,6 +145,7 @@ def evaluate(spark: SparkSession, data_dir: str, params: trees.TreeParams | None
 
 
 def gini_tree(spark: SparkSession, data_dir: str):
+    """The Gini tree of the LIBSVM evaluation, fitted once per application."""
     indexed, _, _ = prepared_features(spark, data_dir)
     return memo(spark, ("svm-gini", data_dir), lambda: fit(indexed, trees.TreeParams(**SVM_TREE)))
 
