@@ -59,6 +59,15 @@ def test_repeated_keys_null_and_nan_are_equal(spark):
     assert got == {1: (2, 1, False), 2: (2, 2, True)}
 
 
+def test_repeated_keys_tell_null_positions_apart(spark):
+    df = spark.createDataFrame(
+        [(1, "a", None, 0.0), (1, None, "a", 0.0), (2, "b", "c", 0.0), (2, "b", "c", -0.0)],
+        "id long, s string, t string, d double",
+    )
+    got = {r.id: (r.n_rows, r.n_versions) for r in duplicates.repeated_keys(df, "id").collect()}
+    assert got == {1: (2, 2), 2: (2, 1)}
+
+
 def test_null_report_on_empty_table(spark):
     empty = spark.createDataFrame([], "id long, x double")
     r = missing.null_report({"t": empty}).first()
