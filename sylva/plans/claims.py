@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from sylva.functions.hashing import md5_bucket
 from sylva.operators import categories, duplicates, metrics, missing, trees
 from sylva.operators.bins import quantile_thresholds
+from sylva.operators.duplicates import row_fingerprint
 from sylva.operators.splits import sample_by_key
 from sylva.operators.sinks import write_text
 from sylva.plans.common import memo
@@ -255,11 +256,17 @@ def evaluate(fit: ClaimsFit) -> DataFrame:
 
 
 def score_new(prep: PreparedClaims, fit: ClaimsFit) -> DataFrame:
-    """``id, predicted_loss`` per distinct prepared new-claim row."""
-    test = prep.rows.filter(F.col("split") == "test").select("id", "features").dropDuplicates(["id", "features"])
+    """``id, predicted_loss`` per distinct prepared new-claim row.
+
+    Every row is scored where it lies (the model ships with the task), and
+    only then are repeats removed on ``(id, row fingerprint)``, so the
+    shuffle carries a few numbers per row instead of 125 features.
+    """
+    test = prep.rows.filter(F.col("split") == "test").select("id", "features")
     meta = feature_metadata(prep, CLAIMS_TREE["max_bins"])
-    vec = test.select("id", array_to_vector("features").alias("features", metadata=meta))
-    return fit.model.transform(vec).select("id", F.col("prediction").alias("predicted_loss"))
+    vec = test.select("id", *row_fingerprint(test), array_to_vector("features").alias("features", metadata=meta))
+    scored = fit.model.transform(vec).select("id", "_fp1", "_fp2", F.col("prediction").alias("predicted_loss"))
+    return scored.dropDuplicates(["id", "_fp1", "_fp2"]).select("id", "predicted_loss")
 
 
 def tree_rules(spark: SparkSession, fit: ClaimsFit, prep: PreparedClaims) -> DataFrame:

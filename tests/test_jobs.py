@@ -58,6 +58,8 @@ def test_claims_regression_laws(spark, sf001):
     std = prep.rows.filter("split = 'train'").agg(F.stddev_pop("label")).first()[0]
     assert 0 <= table[("train", "rmse")] <= std
     scored = claims.predicted_losses(spark, sf001)
+    distinct_rows = prep.rows.filter("split = 'test'").select("id", "features").distinct().count()
+    assert scored.count() == distinct_rows
     lo, hi = prep.rows.filter("split = 'train'").agg(F.min("label"), F.max("label")).first()
     stats = scored.agg(F.min("predicted_loss"), F.max("predicted_loss"), F.count_distinct("predicted_loss")).first()
     # Spark derives a right child's label sum as parent minus left sibling,
