@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 
 def _text(c: Column) -> Column:
-    """Integral doubles without decimals, others in Spark's decimal text."""
-    return F.when(c == F.floor(c), c.cast("bigint").cast("string")).otherwise(c.cast("string"))
+    """Integral doubles below 1e15 without decimals, others in Spark's decimal text."""
+    integral = (c == F.floor(c)) & (F.abs(c) < F.lit(1e15))
+    return F.when(integral, c.cast("bigint").cast("string")).otherwise(c.cast("string"))
 
 
 def libsvm_line(label: Column, features: list[Column]) -> Column:

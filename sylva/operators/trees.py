@@ -96,8 +96,9 @@ def declare_classes(df: DataFrame, n_classes: int, label_col: str = "label") ->
 
 
 def _fmt(x: Column) -> Column:
-    """Integral doubles as integers, others in Spark's decimal text."""
-    return F.when(x == F.floor(x), x.cast("bigint").cast("string")).otherwise(x.cast("string"))
+    """Integral doubles below 1e15 as integers, others in Spark's decimal text."""
+    integral = (x == F.floor(x)) & (F.abs(x) < F.lit(1e15))
+    return F.when(integral, x.cast("bigint").cast("string")).otherwise(x.cast("string"))
 
 
 def node_table(
