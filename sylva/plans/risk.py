@@ -373,3 +373,12 @@ def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
     flags = [F.when(integral_code(F.col(c)).isNull(), F.lit(c)) for c in cols]
     tagged = rows.select("id", F.filter(F.array(*flags), lambda x: x.isNotNull()).alias("bad_cells"))
     return tagged.filter(F.size("bad_cells") > 0)
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``feature, importance`` of the risk tree: each slot's share of the total gain."""
+    fit = risk_fit(spark, data_dir)
+    weights = fit.tree.featureImportances.toArray().tolist()
+    return spark.createDataFrame(
+        [(f, float(w)) for f, w in zip(RISK_FEATURES, weights)], "feature string, importance double"
+    )

@@ -333,3 +333,15 @@ def streamed_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
 
     paths = StreamPaths(fresh_path(spark, "svm-stream"))
     return svm_stream.run(spark, stream_path(data_dir, "svm_lines"), paths)
+
+
+def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``file, status, value``: every LIBSVM line that is not valid, as it was delivered.
+
+    Training lines are judged without a width; test lines also against the
+    training width.  This is the quarantine the readers set aside.
+    """
+    data = svm_data(spark, data_dir)
+    train = data.train_rejected.select(F.lit("svm_lines").alias("file"), "status", "value")
+    test = data.test_rejected.select(F.lit("svm_test_lines").alias("file"), "status", "value")
+    return train.unionByName(test)

@@ -195,3 +195,9 @@ SELECT 'keyed_lines', status, count(*)::BIGINT FROM ({delimited_sql('keyed_lines
 UNION ALL
 SELECT 'binary_lines', status, count(*)::BIGINT FROM ({delimited_sql('binary_lines', 4)}) GROUP BY status
 """
+
+SVM_REJECTED_LINES_SQL = f"""
+SELECT 'svm_lines' AS file, status, value FROM ({svm_status_sql('svm_lines')}) WHERE status <> 'valid'
+UNION ALL
+SELECT 'svm_test_lines', status, value FROM ({svm_status_sql('svm_test_lines', TRAIN_WIDTH_SQL)}) WHERE status <> 'valid'
+"""

@@ -152,3 +152,11 @@ def test_prepare_job_writes_its_outputs(spark, sf001, tmp_path):
     assert spark.read.parquet(out + "/dictionary").count() == prep.dictionary.count()
     with pytest.raises(Exception):
         claims.prepare_job(spark, tr, te, out)
+
+
+def test_risk_feature_importance(spark, sf001):
+    rows = risk.feature_importance(spark, sf001).collect()
+    assert [r.feature for r in rows] == risk.RISK_FEATURES
+    assert abs(sum(r.importance for r in rows) - 1.0) < 1e-9
+    used = {r.feature for r in risk.risk_rules(spark, sf001).collect() if not r.is_leaf}
+    assert {r.feature for r in rows if r.importance > 0} == used

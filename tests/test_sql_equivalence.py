@@ -40,6 +40,7 @@ CASES = [
     ("parse_svm", svm.training_rows, lines_sql.PARSE_SVM_LINES_SQL),
     ("parse_svm_test", svm.test_rows, lines_sql.PARSE_SVM_TEST_FIXED_WIDTH_SQL),
     ("svm_status", svm.line_statuses, lines_sql.VALIDATE_SVM_LINES_SQL),
+    ("svm_rejected", svm.rejected_lines, lines_sql.SVM_REJECTED_LINES_SQL),
     ("svm_holdout", svm.holdout, lines_sql.SVM_HOLDOUT_SPLIT_SQL),
     ("svm_labels", svm.label_index, lines_sql.INDEX_SVM_LABELS_SQL),
     ("svm_slots", svm.slot_index, lines_sql.INDEX_SVM_SLOTS_SQL),
