@@ -80,13 +80,29 @@ def estimator(params: TreeParams, label_col: str = "label", features_col: str =
     return DecisionTreeRegressor(**common)
 
 
-def fit_tree(train: DataFrame, params: TreeParams, label_col: str = "label", features_col: str = "features"):
-    """Fit a tree on ``train``; the rows are persisted for the fit only."""
-    data = train.select(label_col, features_col).persist(StorageLevel.MEMORY_AND_DISK)
+def fit_tree(
+    train: DataFrame,
+    params: TreeParams,
+    label_col: str = "label",
+    features_col: str = "features",
+    persist: bool = True,
+):
+    """Fit a tree on ``train``.
+
+    The learner reads its input about three times (metadata, split
+    candidates, binning) before caching its own binned copy.  With
+    ``persist`` the two needed columns are cached for the fit only, which
+    pays off when ``train`` is expensive to recompute (parsing, shuffles);
+    inputs that are plain scans of a written table should pass ``False``.
+    """
+    data = train.select(label_col, features_col)
+    if persist:
+        data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return estimator(params, label_col, features_col).fit(data)
     finally:
-        data.unpersist()
+        if persist:
+            data.unpersist()
 
 
 def declare_classes(df: DataFrame, n_classes: int, label_col: str = "label") -> DataFrame:

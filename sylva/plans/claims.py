@@ -240,7 +240,7 @@ def fit_regressor(spark: SparkSession, prep: PreparedClaims) -> ClaimsFit:
     """Fit the variance tree on the ``train`` rows of the prepared claims."""
     params = trees.TreeParams(**CLAIMS_TREE)
     rows = assembled(prep, params.max_bins)
-    model = trees.fit_tree(rows.filter(F.col("split") == "train"), params)
+    model = trees.fit_tree(rows.filter(F.col("split") == "train"), params, persist=False)
     return ClaimsFit(model=model, rows=rows)
 
 

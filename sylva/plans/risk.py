@@ -115,7 +115,8 @@ def fit_risk(spark: SparkSession, risk_train: DataFrame, model_path: str | None
     ).fit(train)
     indexed = label_model.transform(slot_model.transform(assembler.transform(train)))
     params = trees.TreeParams(**RISK_TREE)
-    tree = trees.fit_tree(indexed, params, label_col="label_index")
+    # ``rows`` is persisted above; the tree reads it through cheap projections.
+    tree = trees.fit_tree(indexed, params, label_col="label_index", persist=False)
     decoder = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=label_model.labels)
     model = PipelineModel(stages=[assembler, slot_model, tree, decoder])
     path = model_path or fresh_path(spark, "risk-model")

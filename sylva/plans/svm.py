@@ -20,7 +20,6 @@ from pyspark.ml.feature import StringIndexer, VectorIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sylva.functions.hashing import line_bucket
 from sylva.operators import metrics, trees
 from sylva.operators.indexing import slot_categories
 from sylva.operators.splits import holdout_label, sample_rows
@@ -122,7 +121,8 @@ def prepared_features(spark: SparkSession, data_dir: str):
 
 def fit(indexed: DataFrame, params: trees.TreeParams):
     """Fit on the training rows of ``indexed``; returns the tree."""
-    return trees.fit_tree(indexed.filter(F.col("split") == "train"), params, label_col="label_index")
+    # ``indexed`` is already persisted by :func:`featurize`.
+    return trees.fit_tree(indexed.filter(F.col("split") == "train"), params, label_col="label_index", persist=False)
 
 
 def evaluation_table(indexed: DataFrame, tree, label_model, width: int) -> DataFrame:

@@ -16,13 +16,11 @@ a width is given: an index above it), else ``valid``.
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sylva.functions.numbers import INTEGER, NUMBER
 
-PAIR_RE = f"^{INTEGER}:{NUMBER}$"
 # A whole line of well-formed tokens: a number, then integer:number pairs.
 LINE_RE = f"^{NUMBER}(?: +{INTEGER}:{NUMBER})*$"
 # A pair whose index is zero or negative.
@@ -119,21 +117,3 @@ def read_svm_lines(lines: DataFrame, width: int | None = None, keep: list[str] |
         "label", F.lit(size).cast("int").alias("size"), "indices", "values", "_text"
     )
     return rows, bad, size
-
-
-def dense_features(indices: Column, values: Column, size: int | Column) -> Column:
-    """Dense ``array<double>`` of a sparse row; unlisted slots are 0."""
-    n = size if isinstance(size, Column) else F.lit(size)
-    lookup = F.map_from_arrays(indices, values)
-    return F.when(
-        n > 0,
-        F.transform(
-            F.sequence(F.lit(0), n - 1),
-            lambda i: F.coalesce(F.try_element_at(lookup, i), F.lit(0.0)),
-        ),
-    ).otherwise(F.array().cast("array<double>"))
-
-
-def to_vector(indices: Column, values: Column, size: int | Column) -> Column:
-    """ML feature vector of a sparse row, for training and scoring."""
-    return array_to_vector(dense_features(indices, values, size))
