@@ -14,8 +14,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def quantile_thresholds(df: DataFrame, columns: list[str], n_bins: int = 32, accuracy: int = 10000) -> DataFrame:
-    """``column_name, k, threshold`` with thresholds rising strictly in k."""
+def quantile_thresholds(df: DataFrame, columns: list[str], n_bins: int = 32, accuracy: int = 1000) -> DataFrame:
+    """``column_name, k, threshold`` with thresholds rising strictly in k.
+
+    ``accuracy`` bounds the sketch's rank error by n / ``accuracy`` (0.1% of
+    the rows by default).
+    """
     probs = [k / n_bins for k in range(1, n_bins)]
     long = (
         df.select(*[F.col(c).cast("double").alias(c) for c in columns])

@@ -369,9 +369,17 @@ def preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 
 
 def continuous_bins(spark: SparkSession, data_dir: str, n_bins: int = 32) -> DataFrame:
-    """Candidate thresholds of each continuous feature over complete rows."""
+    """Candidate thresholds of each continuous feature over complete rows.
+
+    Completeness needs every column of a row, the thresholds only the 14
+    continuous ones: the complete rows' continuous columns are written once
+    to the shared folder, and the sketch pass and the exact pass for
+    low-cardinality columns both read that narrow copy.
+    """
     rows = missing.drop_incomplete(read_table(spark, data_dir, "claim_train"))
-    return quantile_thresholds(rows, CLAIM_CONTINUOUS, n_bins)
+    path = fresh_path(spark, "claims-continuous")
+    rows.select(*CLAIM_CONTINUOUS).write.parquet(path)
+    return quantile_thresholds(spark.read.parquet(path), CLAIM_CONTINUOUS, n_bins)
 
 
 def prepared_rows(spark: SparkSession, data_dir: str) -> DataFrame:
