@@ -36,11 +36,9 @@ MAX_CATEGORIES = 3
 RISK_TREE = dict(algo="classification", impurity="entropy", max_depth=5, max_bins=32)
 
 
-def clean_codes(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Replace each of ``columns`` by its integer code (null when unusable)."""
-    return df.select(
-        *[integral_code(F.col(c)).alias(c) if c in columns else F.col(c) for c in df.columns]
-    )
+def clean_codes(df: DataFrame, names: list[str]) -> DataFrame:
+    """Replace each column in ``names`` by its integer code (null when unusable)."""
+    return df.select(*[integral_code(F.col(c)).alias(c) if c in names else F.col(c) for c in df.columns])
 
 
 def clean_risk_rows(risk_train: DataFrame) -> DataFrame:
@@ -70,13 +68,12 @@ def usable_rows(risk_train: DataFrame) -> DataFrame:
     )
 
 
-def quarantine(risk_rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Records (one per id) with an unusable cell among ``columns``."""
-    coded = clean_codes(risk_rows.select("id", *columns).dropDuplicates(["id"]), columns)
+def quarantine(risk_rows: DataFrame, names: list[str]) -> DataFrame:
+    """Raw records, one per id, with an unusable cell among ``names``."""
     bad = F.lit(False)
-    for c in columns:
-        bad = bad | F.col(c).isNull()
-    return risk_rows.dropDuplicates(["id"]).join(coded.filter(bad).select("id"), "id", "left_semi")
+    for c in names:
+        bad = bad | integral_code(F.col(c)).isNull()
+    return risk_rows.dropDuplicates(["id"]).filter(bad)
 
 
 @dataclass

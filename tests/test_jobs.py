@@ -160,3 +160,12 @@ def test_risk_feature_importance(spark, sf001):
     assert abs(sum(r.importance for r in rows) - 1.0) < 1e-9
     used = {r.feature for r in risk.risk_rules(spark, sf001).collect() if not r.is_leaf}
     assert {r.feature for r in rows if r.importance > 0} == used
+
+
+def test_classify_risk_job_writes_outputs(spark, sf001, tmp_path):
+    out = str(tmp_path / "risk")
+    pred = risk.classify_risk_job(spark, sf001, out)
+    assert spark.read.parquet(out + "/quarantine").count() == risk.quarantined_records(spark, sf001).count()
+    err = spark.read.parquet(out + "/test_error").first()
+    assert err.n_test == pred.count()
+    assert spark.read.parquet(out + "/rules").count() == risk.risk_rules(spark, sf001).count()
