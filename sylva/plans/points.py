@@ -36,10 +36,17 @@ BINARY_TREE = dict(algo="classification", impurity="entropy", max_depth=3, max_b
 
 
 def labelled_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid label-last rows ``label, features, _text, split`` and rejected lines."""
+    """Valid label-last rows ``label, features, _text, split`` and rejected lines.
+
+    A line whose label is not one of the integer classes 0 to 9 is
+    rejected with status ``bad_label``: Spark's classifier would fail the
+    whole fit on it.
+    """
     rows, rejected = parse_delimited(lines, POINT_FIELDS, label="last")
+    in_range = (F.col("label") == F.floor("label")) & (F.col("label") >= 0) & (F.col("label") < N_CLASSES)
+    bad_label = rows.filter(~in_range).select(F.col("_text").alias("value"), F.lit("bad_label").alias("status"))
     split = split_label(F.col("_text"), TRAIN_SHARE, "train", "test")
-    return rows.withColumn("split", split), rejected
+    return rows.filter(in_range).withColumn("split", split), rejected.unionByName(bad_label)
 
 
 def keyed_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -79,12 +86,15 @@ def points_fit(spark: SparkSession, data_dir: str) -> PointsFit:
 
 def held_out_scored(fit: PointsFit, model=None) -> DataFrame:
     """Held-out rows ``label, features (array), prediction``."""
-    test = fit.rows.filter(F.col("split") == "test")
-    scored = (model or fit.model).transform(test.withColumn("vector", array_to_vector("features")).withColumnRenamed("features", "values").withColumnRenamed("vector", "features"))
+    test = fit.rows.filter(F.col("split") == "test").select(
+        "label", F.col("features").alias("values"), array_to_vector("features").alias("features")
+    )
+    scored = (model or fit.model).transform(test)
     return scored.select("label", F.col("values").alias("features"), "prediction")
 
 
-def test_error(fit: PointsFit) -> DataFrame:
+def held_out_error(fit: PointsFit) -> DataFrame:
+    """``n_test, n_wrong, error, accuracy`` of the held-out lines."""
     return metrics.error_rate(held_out_scored(fit))
 
 

@@ -75,13 +75,13 @@ def parse_pairs(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """
     keep = list(keep or [])
     text = F.trim(F.col("value"))
-    one_based = F.regexp_extract_all(text, F.lit(INDEX_RE), 1).cast("array<int>")
+    one_based = F.regexp_extract_all(text, F.lit(INDEX_RE), 1).try_cast("array<int>")
     return lines.select(
         *keep,
         text.alias("_text"),
-        F.regexp_extract(text, f"^({NUMBER})", 1).cast("double").alias("label"),
+        F.regexp_extract(text, f"^({NUMBER})", 1).try_cast("double").alias("label"),
         one_based.alias("_one_based"),
-        F.regexp_extract_all(text, F.lit(VALUE_RE), 1).cast("array<double>").alias("values"),
+        F.regexp_extract_all(text, F.lit(VALUE_RE), 1).try_cast("array<double>").alias("values"),
     ).select(
         *keep,
         "_text",

@@ -32,7 +32,7 @@ SPACED_RE = rf"^({NUMBER}),({NUMBER}(?: +{NUMBER})*)$"
 
 def _numbers(text: Column, sep: str) -> Column:
     return F.when(text == "", F.array().cast("array<double>")).otherwise(
-        F.transform(F.split(text, sep), lambda t: t.cast("double"))
+        F.transform(F.split(text, sep), lambda t: t.try_cast("double"))
     )
 
 
@@ -77,10 +77,10 @@ def parse_points(lines: DataFrame):
     )
     rejected = tagged.filter(F.col("_form") == "invalid").select("value")
     t = F.col("_text")
-    sparse_n = F.regexp_extract(t, SPARSE_RE, 2).cast("int")
+    sparse_n = F.regexp_extract(t, SPARSE_RE, 2).try_cast("int")
     sparse_idx = F.when(
         F.regexp_extract(t, SPARSE_RE, 3) == "", F.array().cast("array<int>")
-    ).otherwise(F.transform(F.split(F.regexp_extract(t, SPARSE_RE, 3), ","), lambda x: x.cast("int")))
+    ).otherwise(F.transform(F.split(F.regexp_extract(t, SPARSE_RE, 3), ","), lambda x: x.try_cast("int")))
     sparse_vals = _numbers(F.regexp_extract(t, SPARSE_RE, 4), ",")
     lookup = F.map_from_arrays(sparse_idx, sparse_vals)
     sparse_features = F.when(sparse_n > 0, F.transform(
@@ -92,7 +92,7 @@ def parse_points(lines: DataFrame):
         F.when(form == "dense", F.regexp_extract(t, DENSE_RE, 1))
         .when(form == "sparse", F.regexp_extract(t, SPARSE_RE, 1))
         .otherwise(F.regexp_extract(t, SPACED_RE, 1))
-        .cast("double")
+        .try_cast("double")
     )
     features = (
         F.when(form == "dense", _numbers(F.regexp_extract(t, DENSE_RE, 2), ","))
@@ -153,22 +153,22 @@ def parse_delimited(
     text = F.trim(F.col("value")).alias("_text")
     if keyed:
         rows = valid.select(
-            fields[0].cast("bigint").alias("id"),
-            F.transform(F.slice(fields, 2, n - 1), lambda f: f.cast("double")).alias("features"),
+            fields[0].try_cast("bigint").alias("id"),
+            F.transform(F.slice(fields, 2, n - 1), lambda f: f.try_cast("double")).alias("features"),
             text,
         )
     elif label == "first":
         rows = valid.select(
-            fields[0].cast("double").alias("label"),
-            F.transform(F.slice(fields, 2, F.greatest(n - 1, F.lit(0))), lambda f: f.cast("double")).alias(
+            fields[0].try_cast("double").alias("label"),
+            F.transform(F.slice(fields, 2, F.greatest(n - 1, F.lit(0))), lambda f: f.try_cast("double")).alias(
                 "features"
             ),
             text,
         )
     else:
         rows = valid.select(
-            F.element_at(fields, -1).cast("double").alias("label"),
-            F.transform(F.slice(fields, 1, F.greatest(n - 1, F.lit(0))), lambda f: f.cast("double")).alias(
+            F.element_at(fields, -1).try_cast("double").alias("label"),
+            F.transform(F.slice(fields, 1, F.greatest(n - 1, F.lit(0))), lambda f: f.try_cast("double")).alias(
                 "features"
             ),
             text,

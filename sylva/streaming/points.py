@@ -26,8 +26,8 @@ def start(spark: SparkSession, source_path: str, model_path: str, paths: StreamP
     tagged = stream.withColumn("status", delimited_status(F.col("value"), FIELDS, keyed=True))
     fields = F.transform(F.split(F.col("value"), ","), lambda f: F.trim(f))
     valid = tagged.filter(F.col("status") == "valid").select(
-        fields[0].cast("bigint").alias("id"),
-        array_to_vector(F.transform(F.slice(fields, 2, FIELDS - 1), lambda f: f.cast("double"))).alias("features"),
+        fields[0].try_cast("bigint").alias("id"),
+        array_to_vector(F.transform(F.slice(fields, 2, FIELDS - 1), lambda f: f.try_cast("double"))).alias("features"),
     )
     scored = model.transform(valid.dropDuplicates(["id"])).select(
         F.concat(F.col("id").cast("string"), F.lit(","), F.col("prediction").cast("string")).alias("value")
@@ -43,8 +43,8 @@ def read_scores(spark: SparkSession, path: str) -> DataFrame:
     """``id, prediction`` from written ``id,prediction`` lines."""
     lines = spark.read.text(path)
     return lines.select(
-        F.substring_index("value", ",", 1).cast("bigint").alias("id"),
-        F.substring_index("value", ",", -1).cast("double").alias("prediction"),
+        F.substring_index("value", ",", 1).try_cast("bigint").alias("id"),
+        F.substring_index("value", ",", -1).try_cast("double").alias("prediction"),
     )
 
 

@@ -122,7 +122,7 @@ def test_points_model_roundtrip_and_confusion(spark, sf001):
     rt = points.model_roundtrip(spark, sf001).first()
     assert rt.n_differ == 0 and rt.n_scored == points.keyed_parsed(spark, sf001).count()
     fit = points.points_fit(spark, sf001)
-    err = points.test_error(fit).first()
+    err = points.held_out_error(fit).first()
     conf = points.confusion_counts(spark, sf001).collect()
     assert sum(r.n_rows for r in conf) == err.n_test
     assert sum(r.n_rows for r in conf if r.label != r.prediction) == err.n_wrong
