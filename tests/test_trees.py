@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sylva.operators import trees
 from sylva.plans.points import fit_and_probe
 
-# Eight label-first rows: label, f0, f1, f2 (a toy play-or-not table).
+# Eight label-first rows made up for the test: label, f0, f1, f2.
 BINARY = [
     "0,1,1,0", "0,1,1,1", "0,1,1,2",
     "0,0,1,0", "0,0,1,2",
