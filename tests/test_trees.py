@@ -86,3 +86,31 @@ def test_params_are_validated():
     with pytest.raises(ValueError):
         trees.TreeParams(checkpoint_interval=0)
     assert trees.TreeParams(algo="REGRESSION").impurity == "variance"
+
+
+def test_single_class_gives_a_single_leaf(spark):
+    rows = spark.createDataFrame([(0.0, [float(i % 3)]) for i in range(12)], "label double, f array<double>").select(
+        "label", array_to_vector("f").alias("features")
+    )
+    model = trees.fit_tree(trees.declare_classes(rows, 2), trees.TreeParams(algo="classification", impurity="entropy"))
+    nodes = trees.node_table(spark, model, ["f"]).collect()
+    assert len(nodes) == 1
+    root = nodes[0]
+    assert root.is_leaf and root.depth == 0 and root.parent_id is None and root.n_rows == 12
+    summary = trees.tree_summary(trees.node_table(spark, model, ["f"])).first()
+    assert (summary.depth, summary.n_nodes, summary.n_leaves) == (0, 1, 1)
+
+
+def test_categorical_condition_shows_raw_codes(spark):
+    from pyspark.ml.feature import VectorIndexer
+
+    # Made-up codes: slot 0 takes values 5, 7 and 9; label is 1 only for 7.
+    data = [(1.0 if v == 7 else 0.0, [float(v)]) for v in (5, 7, 9) for _ in range(10)]
+    rows = spark.createDataFrame(data, "label double, f array<double>").select("label", array_to_vector("f").alias("raw"))
+    indexer = VectorIndexer(inputCol="raw", outputCol="features", maxCategories=3).fit(rows)
+    model = trees.fit_tree(
+        trees.declare_classes(indexer.transform(rows), 2), trees.TreeParams(algo="classification", max_depth=1)
+    )
+    nodes = trees.node_table(spark, model, ["code"], category_values=trees.category_values_of(indexer)).collect()
+    root = [r for r in nodes if r.node_id == 0][0]
+    assert root.condition in ("code in (7)", "code in (5,9)")
