@@ -150,7 +150,15 @@ def prepare(
     rows = tagged_rows(claim_train, claim_test).filter("complete").drop("complete")
     features = [f for _, f, _ in spec]
     out = path or fresh_path(spark, "claims-prepared")
-    feature_array(indexer.transform(rows), features).write.parquet(out)
+    prepared_rows = feature_array(indexer.transform(rows), features)
+    # Wide scans of few, large row groups come out in few partitions; the
+    # narrow prepared rows are spread over the cluster before the write so
+    # every later pass over them runs in parallel.  Inputs that already
+    # have enough partitions are written as they are, with no shuffle.
+    target = spark.sparkContext.defaultParallelism
+    if prepared_rows.rdd.getNumPartitions() < target:
+        prepared_rows = prepared_rows.repartition(target)
+    prepared_rows.write.parquet(out)
     counts = {c: len(levels[c]) for c in kept_cats}
     return PreparedClaims(
         rows=spark.read.parquet(out),
