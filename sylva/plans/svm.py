@@ -86,7 +86,13 @@ def vector_rows(spark: SparkSession, rows: DataFrame, width: int, split: str) ->
     the raw file) and the reader builds sparse vectors natively.
     """
     path = fresh_path(spark, f"svm-{split}")
-    rows.select(F.col("_text").alias("value")).write.text(path)
+    lines = rows.select(F.col("_text").alias("value"))
+    # A file of few row groups is read in few partitions; spread the lines
+    # so the tree's passes over the copy run in parallel (no-op otherwise).
+    target = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < target:
+        lines = lines.repartition(target)
+    lines.write.text(path)
     vectors = spark.read.format("libsvm").option("numFeatures", int(width)).load(path)
     return vectors.select(
         F.lit(split).alias("split"),
