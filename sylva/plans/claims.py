@@ -245,11 +245,18 @@ class ClaimsFit:
 
 
 def fit_regressor(spark: SparkSession, prep: PreparedClaims) -> ClaimsFit:
-    """Fit the variance tree on the ``train`` rows of the prepared claims."""
+    """Fit the variance tree on the ``train`` rows of the prepared claims.
+
+    Without any complete training row there is nothing to learn: the fit
+    holds no model and the reports below return zero counts, null metrics
+    and empty tables.
+    """
     params = trees.TreeParams(**CLAIMS_TREE)
     rows = assembled(prep, params.max_bins)
-    model = trees.fit_tree(rows.filter(F.col("split") == "train"), params, persist=False)
-    return ClaimsFit(model=model, rows=rows)
+    train = rows.filter(F.col("split") == "train")
+    if train.limit(1).count() == 0:
+        return ClaimsFit(model=None, rows=rows)
+    return ClaimsFit(model=trees.fit_tree(train, params, persist=False), rows=rows)
 
 
 def claims_fit(spark: SparkSession, data_dir: str) -> ClaimsFit:
@@ -259,8 +266,14 @@ def claims_fit(spark: SparkSession, data_dir: str) -> ClaimsFit:
 
 def evaluate(fit: ClaimsFit) -> DataFrame:
     """``split, metric, value``: rows and RMSE for ``train`` and ``validation``."""
-    scored = fit.model.transform(fit.rows.filter(F.col("split") != "test"))
-    return metrics.split_metrics(scored, "regression")
+    rows = fit.rows.filter(F.col("split") != "test")
+    if fit.model is None:
+        spark = rows.sparkSession
+        return spark.createDataFrame(
+            [(sp, "rows", 0.0) for sp in ("train", "validation")] + [(sp, "rmse", None) for sp in ("train", "validation")],
+            "split string, metric string, value double",
+        )
+    return metrics.split_metrics(fit.model.transform(rows), "regression")
 
 
 def score_new(prep: PreparedClaims, fit: ClaimsFit) -> DataFrame:
@@ -271,6 +284,8 @@ def score_new(prep: PreparedClaims, fit: ClaimsFit) -> DataFrame:
     shuffle carries a few numbers per row instead of 125 features.
     """
     test = prep.rows.filter(F.col("split") == "test").select("id", "features")
+    if fit.model is None:
+        return test.select("id", F.lit(None).cast("double").alias("predicted_loss")).limit(0)
     meta = feature_metadata(prep, CLAIMS_TREE["max_bins"])
     vec = test.select("id", *row_fingerprint(test), array_to_vector("features").alias("features", metadata=meta))
     scored = fit.model.transform(vec).select("id", "_fp1", "_fp2", F.col("prediction").alias("predicted_loss"))
@@ -278,7 +293,13 @@ def score_new(prep: PreparedClaims, fit: ClaimsFit) -> DataFrame:
 
 
 def tree_rules(spark: SparkSession, fit: ClaimsFit, prep: PreparedClaims) -> DataFrame:
-    """The claim loss tree as a node table named by feature."""
+    """The claim loss tree as a node table named by feature (empty without a tree)."""
+    if fit.model is None:
+        return spark.createDataFrame(
+            [],
+            "node_id int, parent_id int, depth int, is_leaf boolean, feature string, condition string, "
+            "prediction double, n_rows bigint, gain double",
+        )
     return trees.node_table(spark, fit.model, prep.features)
 
 
@@ -399,7 +420,10 @@ def exported_lines(spark: SparkSession, data_dir: str, path: str | None = None)
     """Write the prepared splits as CSV folders and return ``split, line`` as written."""
     out = path or fresh_path(spark, "claims-csv")
     export_csv(prepared(spark, data_dir), out)
-    return spark.read.text(out).select("split", F.col("value").alias("line"))
+    back = spark.read.text(out)
+    if "split" not in back.columns:  # nothing kept, so no split folder was written
+        return spark.createDataFrame([], "split string, line string")
+    return back.select("split", F.col("value").alias("line"))
 
 
 def loss_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -437,6 +461,8 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     fit = claims_fit(spark, data_dir)
     prep = prepared(spark, data_dir)
+    if fit.model is None:
+        return spark.createDataFrame([], "feature string, importance double")
     weights = fit.model.featureImportances.toArray().tolist()
     rows = [(f, float(w)) for f, w in zip(prep.features, weights)]
     return spark.createDataFrame(rows, "feature string, importance double")

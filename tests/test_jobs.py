@@ -169,3 +169,12 @@ def test_classify_risk_job_writes_outputs(spark, sf001, tmp_path):
     err = spark.read.parquet(out + "/test_error").first()
     assert err.n_test == pred.count()
     assert spark.read.parquet(out + "/rules").count() == risk.risk_rules(spark, sf001).count()
+
+
+def test_claims_reports_without_complete_rows(spark, odd_dir):
+    # Every claim row of the odd tables has a missing cell.
+    table = {(r.split, r.metric): r.value for r in claims.loss_regression(spark, odd_dir).collect()}
+    assert table[("train", "rows")] == 0 and table[("train", "rmse")] is None
+    assert claims.predicted_losses(spark, odd_dir).count() == 0
+    assert claims.loss_tree_rules(spark, odd_dir).count() == 0
+    assert claims.exported_lines(spark, odd_dir).count() == 0
