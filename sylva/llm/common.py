@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +13,8 @@ from sylva.session import fresh_path
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
+#: Characters of text that a Python worker handles at a time.
+BLOCK_CHARS = 2_000_000
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,3 +57,20 @@ def with_running_sum(
     joined = left.join(right, same).select("l.*", "r._start")
     before = F.col("_start") + F.coalesce(F.sum("_value").over(within), F.lit(0))
     return joined.withColumn(name, before).drop("_bucket", "_value", "_start")
+
+
+def text_blocks(batches: Iterator[pd.DataFrame], *columns: str) -> Iterator[tuple[list[str], list[list]]]:
+    """Texts, null as empty, and the values of other columns in blocks of bounded length."""
+    texts, values, chars = [], [[] for _ in columns], 0
+    for batch in batches:
+        others = [batch[c].astype("Int64") if batch[c].dtype != object else batch[c] for c in columns]
+        for text, *row in zip(batch["text"], *others, strict=True):
+            texts.append(text or "")
+            for column, value in zip(values, row, strict=True):
+                column.append(value)
+            chars += len(texts[-1])
+            if chars >= BLOCK_CHARS:
+                yield texts, values
+                texts, values, chars = [], [[] for _ in columns], 0
+    if texts:
+        yield texts, values
