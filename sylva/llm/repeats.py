@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sylva.llm.common import documents, staged, text_blocks
@@ -38,7 +38,9 @@ SHARD_BYTES = 3_000_000
 FACTORS = mixed(np.arange(1, 6, dtype=np.uint64)) | np.uint64(1)
 BYTE_VALUES = mixed(np.arange(7, 263, dtype=np.uint64))
 
-PIECE_ENDS = "id long, text_hash long, start int, size int, key long, twice boolean"
+PIECE_ENDS = "text_hash long, place long, key long, twice boolean"
+#: Start and size of a piece travel as one number.
+SIZE_BITS = 31
 
 
 def least_grams(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -61,7 +63,7 @@ def least_grams(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 def piece_ends(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
     """Where the pieces of each text start, how long they are, and their hashes."""
-    for texts, (ids, hashes) in text_blocks(batches, "id", "text_hash"):
+    for texts, (hashes,) in text_blocks(batches, "text_hash"):
         data = [text.encode() for text in texts]
         sizes = np.array([len(d) for d in data], np.int64)
         if sizes.sum() < length:
@@ -79,8 +81,9 @@ def piece_ends(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.Data
         moves = np.append(0, np.cumsum(np.diff(place) != 0))
         stop = np.minimum(nexts[np.searchsorted(nexts, runs, "right")], ends[owner[runs]] - length + 1)
         yield pd.DataFrame({
-            "id": np.array(ids, np.int64)[owner[runs]], "text_hash": np.array(hashes, np.int64)[owner[runs]],
-            "start": runs - (ends - sizes)[owner[runs]], "size": stop - runs + length - 1, "key": least[runs].astype(np.int64),
+            "text_hash": np.array(hashes, np.int64)[owner[runs]],
+            "place": ((runs - (ends - sizes)[owner[runs]]) << SIZE_BITS) | (stop - runs + length - 1),
+            "key": least[runs].astype(np.int64),
             "twice": moves[stop - 1] > moves[runs],
         })
 
@@ -156,18 +159,19 @@ CUT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 stri
 def keyed(docs: DataFrame) -> DataFrame:
     """``docs`` with ``id``, without nulls, and ``text_hash``, which together name a document."""
     least = F.lit(-(2**63)).cast("long")
-    return docs.select("doc_id", F.coalesce("doc_id", least).alias("id"), F.xxhash64("text").alias("text_hash"), "text")
+    return docs.select("doc_id", F.coalesce("doc_id", least).alias("id"), F.xxhash64("doc_id", "text").alias("text_hash"), "text")
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """All spans to remove from keyed documents: ``id, text_hash, start, end``, in bytes."""
-    ends = docs.select("id", "text_hash", "text").mapInPandas(lambda batches: piece_ends(batches, length), PIECE_ENDS)
+    ends = docs.select("text_hash", "text").mapInPandas(lambda batches: piece_ends(batches, length), PIECE_ENDS)
     again = F.col("twice") | (F.count("*").over(Window.partitionBy("key")) > 1)
-    shared = ends.withColumn("again", again).where("again").drop("again", "twice")
-    texts = docs.select("id", "text_hash", F.col("text").cast("binary").alias("data")).dropDuplicates(["id", "text_hash"])
-    piece: Column = F.substring(F.col("data"), F.col("start") + 1, F.col("size"))
+    shared = ends.withColumn("again", again).where("again").select("key", "text_hash", "place").distinct()
+    start = F.shiftright("place", SIZE_BITS).cast("int")
+    size = F.col("place").bitwiseAND(2**SIZE_BITS - 1).cast("int")
     pieces = staged(
-        shared.distinct().join(texts, ["id", "text_hash"]).select("key", "id", "text_hash", "start", "size", piece.alias("piece")),
+        docs.select("id", "text_hash", F.col("text").cast("binary").alias("data")).join(shared, "text_hash")
+        .select("key", "id", "text_hash", start.alias("start"), size.alias("size"), F.substring("data", start + 1, size).alias("piece")),
         "repeat-pieces",
     ).withColumn("same", F.unhex(F.md5("piece")))
     place = F.struct("id", "text_hash", "start")
