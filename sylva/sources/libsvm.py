@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from sylva.functions.numbers import INTEGER, NUMBER
 
 # A whole line of well-formed tokens: a number, then integer:number pairs.
-LINE_RE = f"^{NUMBER}(?: +{INTEGER}:{NUMBER})*$"
+# The repetition is possessive: it never backtracks, so long lines need no stack.
+LINE_RE = f"^{NUMBER}(?: +{INTEGER}:{NUMBER})*+$"
 # A pair whose index is zero or negative.
 LOW_INDEX_RE = r"(?:^| )(?:-[0-9]+|\+?0+):"
 # Index and value of every pair.

@@ -9,7 +9,12 @@ independent engine.  ``{table}`` placeholders are filled per file.
 from __future__ import annotations
 
 from sylva.functions.numbers import INTEGER, NUMBER, NUMBER_RE
-from sylva.sources.points import DENSE_RE, SPACED_RE, SPARSE_RE
+from sylva.sources import points
+
+# DuckDB's patterns have no possessive repetition and don't need one.
+DENSE_RE, SPARSE_RE, SPACED_RE = (
+    pattern.replace("*+", "*") for pattern in (points.DENSE_RE, points.SPARSE_RE, points.SPACED_RE)
+)
 
 PAIR_RE = f"^{INTEGER}:{NUMBER}$"
 

@@ -24,10 +24,14 @@ from pyspark.sql import functions as F
 from sylva.functions.numbers import NUMBER, NUMBER_RE, to_long
 
 _INT = r"[0-9]+"
-_LIST = f"(?:{NUMBER}(?:,{NUMBER})*)?"
+# Repetitions are possessive: they never backtrack, so long lines need no stack.
+_LIST = f"(?:{NUMBER}(?:,{NUMBER})*+)?"
 DENSE_RE = rf"^\(({NUMBER}),\[({_LIST})\]\)$"
-SPARSE_RE = rf"^\(({NUMBER}),\(({_INT}),\[((?:{_INT}(?:,{_INT})*)?)\],\[({_LIST})\]\)\)$"
-SPACED_RE = rf"^({NUMBER}),({NUMBER}(?: +{NUMBER})*)$"
+SPARSE_RE = rf"^\(({NUMBER}),\(({_INT}),\[((?:{_INT}(?:,{_INT})*+)?)\],\[({_LIST})\]\)\)$"
+SPACED_RE = rf"^({NUMBER}),({NUMBER}(?: +{NUMBER})*+)$"
+
+#: A sparse point is filled out to its declared size; larger ones are invalid.
+MAX_SIZE = 1_000_000
 
 
 def _numbers(text: Column, sep: str) -> Column:
@@ -48,7 +52,7 @@ def point_form(value: Column) -> Column:
     n_vals = F.when(vals == "", 0).otherwise(F.size(F.split(vals, ",")))
     sparse_valid = (
         sparse_ok
-        & n.isNotNull()
+        & (n <= MAX_SIZE)
         & (F.size(idx) == n_vals)
         & F.forall(idx, lambda i: i.isNotNull() & (i < n))
         & ~F.exists(
@@ -77,7 +81,8 @@ def parse_points(lines: DataFrame):
     )
     rejected = tagged.filter(F.col("_form") == "invalid").select("value")
     t = F.col("_text")
-    sparse_n = F.regexp_extract(t, SPARSE_RE, 2).try_cast("int")
+    # Bounded here as well: an expression may be evaluated before the filter on the form.
+    sparse_n = F.least(F.regexp_extract(t, SPARSE_RE, 2).try_cast("int"), F.lit(MAX_SIZE))
     sparse_idx = F.when(
         F.regexp_extract(t, SPARSE_RE, 3) == "", F.array().cast("array<int>")
     ).otherwise(F.transform(F.split(F.regexp_extract(t, SPARSE_RE, 3), ","), lambda x: x.try_cast("int")))

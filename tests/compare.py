@@ -13,6 +13,11 @@ TABLES = [
 ]
 
 
+def data_root() -> str:
+    """The folder that holds the test tables, by scale."""
+    return os.environ["TEST_DATA_DIR"]
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in TABLES:

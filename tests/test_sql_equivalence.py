@@ -8,8 +8,7 @@ import os
 
 import pytest
 
-from compare import assert_same, duck
-from conftest import data_root
+from compare import assert_same, data_root, duck
 from sylva.plans import claims, claims_sql, dense, points, risk, risk_sql, svm
 from sylva.sources import lines_sql
 
