@@ -1,12 +1,13 @@
 """Declared schemas of the input tables and a reader that applies them.
 
-Declaring the schema skips inference scans and makes a renamed or retyped
-input column fail at read time instead of deep inside a job.
+A renamed or retyped input column fails when the table is read, with an
+error that names it, instead of deep inside a job.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Categorical and continuous claim columns, named by number.
@@ -72,7 +73,17 @@ def stream_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` with its declared schema."""
+    """Read the declared columns of table ``name``; fail if one is missing or has another type."""
+    delivered = spark.read.parquet(table_path(data_dir, name))
     schema = SCHEMAS.get(name)
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(table_path(data_dir, name))
+    if schema is None:
+        return delivered
+    types = {f.name: f.dataType for f in delivered.schema}
+    wrong = [
+        f"{f.name} is {types[f.name].simpleString() if f.name in types else 'missing'}, not {f.dataType.simpleString()}"
+        for f in schema
+        if types.get(f.name) != f.dataType
+    ]
+    if wrong:
+        raise ValueError(f"table {name}: {'; '.join(wrong)}")
+    return delivered.select(*[F.col(f"`{c}`") for c in schema.names])
