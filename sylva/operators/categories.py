@@ -20,12 +20,6 @@ from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Upper bound on dictionary entries kept on the driver by a fitted indexer;
-# dictionaries are per-column level lists, so a larger one means a
-# free-text column was mistaken for a category.
-MAX_DICTIONARY_ENTRIES = 2_000_000
-
-
 # Columns unpivoted per scan.  Spark generates code and reads Parquet in
 # vectorized batches only for at most ``spark.sql.codegen.maxFields`` (100
 # by default) columns, so wide tables are unpivoted in slices: the slices
@@ -116,8 +110,7 @@ def fit_indexer(
     Levels are ordered by descending frequency, ties by ascending level,
     nulls ignored: the order of :func:`dictionary`.  Spark counts levels
     with a partial aggregate per partition and keeps only the level lists
-    on the driver; their total size is checked against
-    ``MAX_DICTIONARY_ENTRIES``.  Columns are fitted in slices of
+    on the driver.  Columns are fitted in slices of
     ``UNPIVOT_SLICE`` so each fit scans few enough columns for vectorized
     reads.  Returns one ``PipelineModel`` (one multi-column indexer per
     slice) and the ordered levels per column.
@@ -134,10 +127,4 @@ def fit_indexer(
         ).fit(union)
         stages.append(model)
         levels.update({c: list(labels) for c, labels in zip(cols, model.labelsArray)})
-    n = sum(len(v) for v in levels.values())
-    if n > MAX_DICTIONARY_ENTRIES:
-        raise ValueError(
-            f"dictionary has {n} entries (limit {MAX_DICTIONARY_ENTRIES}); "
-            "drop high-cardinality columns before indexing"
-        )
     return PipelineModel(stages=stages), levels

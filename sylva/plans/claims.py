@@ -16,8 +16,9 @@ claim cost ``loss``; new claims lack the cost.  The preparation job
    for the tree's bins are left out;
 5. writes each split as header-less CSV lines of flat columns.
 
-A regression tree (variance, depth 5, 32 bins) is then fitted on the
-``train`` rows and evaluated on ``train`` and ``validation``; it predicts
+A regression tree (variance, depth 5) is then fitted on the
+``train`` rows; categorical columns stay categorical however many levels they
+have.  It is evaluated on ``train`` and ``validation``; it predicts
 the cost of new claims.
 """
 
@@ -27,7 +28,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sylva.functions.hashing import md5_bucket
@@ -44,9 +45,12 @@ from sylva.sources.tables import (
     CLAIM_DROPPED,
     CLAIM_TARGET,
     read_table,
+    table_path,
 )
 
 TRAIN_SHARE = 0.75
+#: Rows in a file of prepared claims; each file can be read by a task of its own.
+ROWS_PER_FILE = 20_000
 CLAIMS_TREE = dict(algo="regression", impurity="variance", max_depth=5, max_bins=32)
 
 
@@ -150,15 +154,9 @@ def prepare(
     rows = tagged_rows(claim_train, claim_test).filter("complete").drop("complete")
     features = [f for _, f, _ in spec]
     out = path or fresh_path(spark, "claims-prepared")
-    prepared_rows = feature_array(indexer.transform(rows), features)
-    # Wide scans of few, large row groups come out in few partitions; the
-    # narrow prepared rows are spread over the cluster before the write so
-    # every later pass over them runs in parallel.  Inputs that already
-    # have enough partitions are written as they are, with no shuffle.
-    target = spark.sparkContext.defaultParallelism
-    if prepared_rows.rdd.getNumPartitions() < target:
-        prepared_rows = prepared_rows.repartition(target)
-    prepared_rows.write.parquet(out)
+    # Wide scans of few, large row groups come out in few partitions; files of
+    # bounded length let every later pass run in parallel without a shuffle.
+    feature_array(indexer.transform(rows), features).write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(out)
     counts = {c: len(levels[c]) for c in kept_cats}
     return PreparedClaims(
         rows=spark.read.parquet(out),
@@ -179,21 +177,28 @@ def prepared(spark: SparkSession, data_dir: str) -> PreparedClaims:
     )
 
 
-def prepare_job(
-    spark: SparkSession, claim_train: DataFrame, claim_test: DataFrame, out_dir: str, overwrite: bool = False
-) -> PreparedClaims:
-    """The whole preparation job with its outputs.
+def write_outputs(
+    prep: PreparedClaims, claim_train: DataFrame, claim_test: DataFrame, out_dir: str, overwrite: bool = False
+) -> None:
+    """Write what the preparation hands on.
 
-    Writes ``out_dir/csv`` (one header-less CSV folder per split),
+    These are ``out_dir/csv`` (one header-less CSV folder per split),
     ``out_dir/split_counts`` (rows kept and dropped per split) and
     ``out_dir/dictionary`` (level indices per column); an existing path
     fails unless ``overwrite``.
     """
-    prep = prepare(spark, claim_train, claim_test)
     mode = "overwrite" if overwrite else "errorifexists"
     split_counts(claim_train, claim_test).write.mode(mode).parquet(f"{out_dir}/split_counts")
     prep.dictionary.write.mode(mode).parquet(f"{out_dir}/dictionary")
     export_csv(prep, f"{out_dir}/csv", overwrite)
+
+
+def prepare_job(
+    spark: SparkSession, claim_train: DataFrame, claim_test: DataFrame, out_dir: str, overwrite: bool = False
+) -> PreparedClaims:
+    """Prepare both tables and write the outputs below ``out_dir``."""
+    prep = prepare(spark, claim_train, claim_test)
+    write_outputs(prep, claim_train, claim_test, out_dir, overwrite)
     return prep
 
 
@@ -213,35 +218,45 @@ def export_csv(prep: PreparedClaims, path: str, overwrite: bool = False) -> None
     write_text(csv_lines(prep).select("split", F.col("line").alias("value")), path, overwrite, ["split"])
 
 
-def feature_metadata(prep: PreparedClaims, max_bins: int) -> dict:
-    """ML attribute metadata of the feature vector.
+def training_levels(prep: PreparedClaims) -> dict[int, list[int]]:
+    """Level indices that occur among the training rows, by position of the categorical feature.
 
-    Categorical features carry their level count, so the tree splits them
-    by sets of levels; one with more levels than ``max_bins`` is declared
-    numeric and split as an ordered index, because the tree cannot bin it
-    as categories.
+    They are no more than the dictionary's entries, which the fitted indexer holds anyway.
     """
-    nominal, numeric = [], []
-    for i, f in enumerate(prep.features):
-        if f in prep.categorical and prep.level_counts[f[4:]] <= max_bins:
-            nominal.append({"idx": i, "name": f, "type": "nominal", "num_vals": max(prep.level_counts[f[4:]], 1)})
-        else:
-            numeric.append({"idx": i, "name": f, "type": "numeric"})
-    return {"ml_attr": {"attrs": {"nominal": nominal, "numeric": numeric}, "num_attrs": len(prep.features)}}
+    places = [i for i, f in enumerate(prep.features) if f in prep.categorical]
+    sets = [F.sort_array(F.collect_set(F.col("features")[i].cast("int"))).alias(str(i)) for i in places]
+    found = prep.rows.filter(F.col("split") == "train").agg(*sets).first()
+    return {i: list(found[str(i)]) for i in places}
 
 
-def assembled(prep: PreparedClaims, max_bins: int) -> DataFrame:
-    """Prepared rows with ``features`` as an ML vector carrying attribute metadata."""
-    meta = feature_metadata(prep, max_bins)
-    return prep.rows.select(
-        "id", "split", "label", array_to_vector("features").alias("features", metadata=meta)
-    )
+def feature_vector(prep: PreparedClaims, levels: dict[int, list[int]]) -> Column:
+    """``features`` as an ML vector whose metadata says which features are categories.
+
+    Levels are numbered by those that training rows have, so a table of few rows has
+    no more categories than rows.  Any other level gets the number after the last one
+    and takes the branch that lists no levels.
+    """
+    cells, nominal, numeric = [], [], []
+    for i, f in enumerate(prep.features):
+        cell = F.col("features")[i]
+        if i not in levels:
+            numeric.append({"idx": i, "name": f, "type": "numeric"})
+        else:
+            n = len(levels[i])
+            nominal.append({"idx": i, "name": f, "type": "nominal", "num_vals": n})
+            if levels[i] != list(range(n)):
+                place = F.array_position(F.array(*[F.lit(v) for v in levels[i]]), cell.cast("int"))
+                cell = F.when(place > 0, place - 1).otherwise(n).cast("double")
+        cells.append(cell)
+    meta = {"ml_attr": {"attrs": {"nominal": nominal, "numeric": numeric}, "num_attrs": len(prep.features)}}
+    return array_to_vector(F.array(*cells)).alias("features", metadata=meta)
 
 
 @dataclass
 class ClaimsFit:
     model: object
-    rows: DataFrame  # assembled rows of every split
+    rows: DataFrame  # id, split, label and the feature vector of every split
+    levels: dict[int, list[int]]  # see training_levels
 
 
 def fit_regressor(spark: SparkSession, prep: PreparedClaims) -> ClaimsFit:
@@ -251,12 +266,15 @@ def fit_regressor(spark: SparkSession, prep: PreparedClaims) -> ClaimsFit:
     holds no model and the reports below return zero counts, null metrics
     and empty tables.
     """
-    params = trees.TreeParams(**CLAIMS_TREE)
-    rows = assembled(prep, params.max_bins)
+    levels = training_levels(prep)
+    # A tree needs a bin for each level of its widest categorical feature.
+    bins = max([CLAIMS_TREE["max_bins"], *map(len, levels.values())])
+    rows = prep.rows.select("id", "split", "label", feature_vector(prep, levels))
     train = rows.filter(F.col("split") == "train")
-    if train.limit(1).count() == 0:
-        return ClaimsFit(model=None, rows=rows)
-    return ClaimsFit(model=trees.fit_tree(train, params, persist=False), rows=rows)
+    if train.isEmpty():
+        return ClaimsFit(model=None, rows=rows, levels=levels)
+    params = trees.TreeParams(**{**CLAIMS_TREE, "max_bins": bins})
+    return ClaimsFit(model=trees.fit_tree(train, params, persist=False), rows=rows, levels=levels)
 
 
 def claims_fit(spark: SparkSession, data_dir: str) -> ClaimsFit:
@@ -286,8 +304,7 @@ def score_new(prep: PreparedClaims, fit: ClaimsFit) -> DataFrame:
     test = prep.rows.filter(F.col("split") == "test").select("id", "features")
     if fit.model is None:
         return test.select("id", F.lit(None).cast("double").alias("predicted_loss")).limit(0)
-    meta = feature_metadata(prep, CLAIMS_TREE["max_bins"])
-    vec = test.select("id", *row_fingerprint(test), array_to_vector("features").alias("features", metadata=meta))
+    vec = test.select("id", *row_fingerprint(test), feature_vector(prep, fit.levels))
     scored = fit.model.transform(vec).select("id", "_fp1", "_fp2", F.col("prediction").alias("predicted_loss"))
     return scored.dropDuplicates(["id", "_fp1", "_fp2"]).select("id", "predicted_loss")
 
@@ -300,7 +317,9 @@ def tree_rules(spark: SparkSession, fit: ClaimsFit, prep: PreparedClaims) -> Dat
             "node_id int, parent_id int, depth int, is_leaf boolean, feature string, condition string, "
             "prediction double, n_rows bigint, gain double",
         )
-    return trees.node_table(spark, fit.model, prep.features)
+    # Conditions name levels by their index in the dictionary.
+    shown = {i: dict(enumerate(own)) for i, own in fit.levels.items() if own}
+    return trees.node_table(spark, fit.model, prep.features, category_values=shown)
 
 
 # Reports over the claim tables of a data folder -------------------------
@@ -355,7 +374,7 @@ def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered feature list of the claims model."""
-    return feature_table(spark, read_table(spark, data_dir, "claim_train"))
+    return feature_table(spark, spark.read.parquet(table_path(data_dir, "claim_train")))
 
 
 def sample_training_claims(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> DataFrame:
@@ -411,9 +430,16 @@ def continuous_bins(spark: SparkSession, data_dir: str, n_bins: int = 32) -> Dat
     return quantile_thresholds(spark.read.parquet(path), CLAIM_CONTINUOUS, n_bins)
 
 
-def prepared_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``id, split, label, features`` of both tables, ready for training."""
-    return prepared(spark, data_dir).rows
+def prepared_rows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, overwrite: bool = False
+) -> DataFrame:
+    """``id, split, label, features`` of both tables, ready for training.
+
+    Also writes the splits as CSV, the rows kept and dropped, and the dictionary.
+    """
+    prep = prepared(spark, data_dir)
+    write_outputs(prep, **_tables(spark, data_dir), out_dir=out_dir or fresh_path(spark, "claims-outputs"), overwrite=overwrite)
+    return prep.rows
 
 
 def exported_lines(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
