@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def _mode(overwrite: bool) -> str:
@@ -25,3 +26,10 @@ def write_csv(df: DataFrame, path: str, header: bool = False, overwrite: bool =
 def write_table(df: DataFrame, path: str, overwrite: bool = False) -> None:
     """Write a Parquet table."""
     df.write.mode(_mode(overwrite)).parquet(path)
+
+
+def write_rejects(rejected: DataFrame, path: str, by: list[str] | None = None, overwrite: bool = False) -> None:
+    """Write rejected rows to ``path/rows`` and their number (for each ``by``) to ``path/counts``."""
+    write_table(rejected, f"{path}/rows", overwrite)
+    written = rejected.sparkSession.read.schema(rejected.schema).parquet(f"{path}/rows")
+    write_table(written.groupBy(*(by or [])).agg(F.count(F.lit(1)).alias("n_rows")), f"{path}/counts", overwrite)

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from sylva.operators import trees
 from sylva.plans.evaluate import train_and_evaluate
+from sylva.operators.sinks import write_rejects
 from sylva.operators.splits import holdout_label
+from sylva.session import fresh_path
 from sylva.sources.points import parse_points
 from sylva.sources.tables import read_table
 
@@ -55,12 +57,18 @@ def evaluate(lines: DataFrame, width: int = WIDTH, frac_test: float = FRAC_TEST)
     return DenseResult(table, rejected.unionByName(wrong), model)
 
 
-def evaluate_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and RMSE of the labelled-point regression tree on training and held-out rows."""
-    return evaluate(read_table(spark, data_dir, "dense_lines")).metrics
+def evaluate_table(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
+    """Rows and RMSE of the labelled-point regression tree on training and held-out rows.
 
+    Rejected lines and their number go to ``rejects``.
+    """
+    result = evaluate(read_table(spark, data_dir, "dense_lines"))
+    write_rejects(result.rejected, rejects or fresh_path(spark, "dense-rejected"))
+    return result.metrics
 
-def parsed_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``label, features`` of every accepted labelled-point line."""
-    rows, _ = parse_points(read_table(spark, data_dir, "dense_lines"))
+
+def parsed_points(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
+    """``label, features`` of every accepted labelled-point line; the others go to ``rejects``."""
+    rows, rejected = parse_points(read_table(spark, data_dir, "dense_lines"))
+    write_rejects(rejected, rejects or fresh_path(spark, "dense-rejected"))
     return rows.select("label", "features")

@@ -1,6 +1,6 @@
 """Ten-class and binary trees on comma-separated numeric lines.
 
-``train_save_score``: label-last lines train an entropy tree on raw integer
+``saved_model_scores``: label-last lines train an entropy tree on raw integer
 labels with ten declared classes (all features continuous, depth 5, 32
 bins); 30% of lines are held out by a hash of their text.  The model is
 saved, loaded back, and the reloaded copy scores id-first lines, one row
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylva.operators import metrics, trees
-from sylva.operators.sinks import write_text
+from sylva.operators.sinks import write_rejects, write_table, write_text
 from sylva.operators.splits import split_label
 from sylva.plans.common import memo
 from sylva.session import fresh_path
@@ -114,18 +114,6 @@ def prediction_lines(scored: DataFrame) -> DataFrame:
     return scored.select(F.concat(F.col("id").cast("string"), F.lit(","), F.col("prediction").cast("string")).alias("value"))
 
 
-def train_save_score(
-    spark: SparkSession, point_lines: DataFrame, keyed_lines: DataFrame, out_path: str | None = None,
-    model_path: str | None = None, overwrite: bool = False,
-) -> DataFrame:
-    """The whole job; returns the scored ids and writes them when ``out_path`` is given."""
-    fit = fit_points(spark, point_lines, model_path, overwrite)
-    scored = score_keyed(reload(fit), keyed_lines)
-    if out_path:
-        write_text(prediction_lines(scored), out_path, overwrite)
-    return scored
-
-
 def roundtrip_check(fit: PointsFit, keyed_lines: DataFrame, path: str, overwrite: bool = False) -> DataFrame:
     """``n_scored, n_differ``: valid keyed rows scored before saving and after reloading.
 
@@ -166,8 +154,6 @@ def fit_and_probe(spark: SparkSession, binary_lines: DataFrame, scenarios=SCENAR
     train = trees.declare_classes(_vectors(rows), 2)
     model = trees.fit_tree(train, trees.TreeParams(**BINARY_TREE))
     if rules_path:
-        from sylva.operators.sinks import write_table
-
         write_table(trees.node_table(spark, model, ["f0", "f1", "f2"]), rules_path)
     cases = spark.createDataFrame(scenarios, "scenario int, f0 double, f1 double, f2 double")
     vec = cases.withColumn("features", array_to_vector(F.array("f0", "f1", "f2")))
@@ -190,30 +176,40 @@ def point_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reports over the line tables of a data folder --------------------------
 
 
-def binary_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label-first lines as ``label, features`` (any field count)."""
-    rows, _ = parse_delimited(read_table(spark, data_dir, "binary_lines"), None, label="first")
+def binary_parsed(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
+    """Label-first lines as ``label, features`` (any field count); the others go to ``rejects``."""
+    rows, rejected = parse_delimited(read_table(spark, data_dir, "binary_lines"), None, label="first")
+    write_rejects(rejected, rejects or fresh_path(spark, "points-rejected"))
     return rows.select("label", "features")
 
 
-def label_last_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label-last lines with seven fields as ``label, features``."""
-    rows, _ = parse_delimited(read_table(spark, data_dir, "point_lines"), POINT_FIELDS, label="last")
+def label_last_parsed(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
+    """Label-last lines with seven fields as ``label, features``; the others go to ``rejects``."""
+    rows, rejected = parse_delimited(read_table(spark, data_dir, "point_lines"), POINT_FIELDS, label="last")
+    write_rejects(rejected, rejects or fresh_path(spark, "points-rejected"))
     return rows.select("label", "features")
 
 
-def keyed_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Id-first lines as ``id, features`` with exact 64-bit ids."""
-    rows, _ = keyed_rows(read_table(spark, data_dir, "keyed_lines"))
+def keyed_parsed(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
+    """Id-first lines as ``id, features`` with exact 64-bit ids; the others go to ``rejects``."""
+    rows, rejected = keyed_rows(read_table(spark, data_dir, "keyed_lines"))
+    write_rejects(rejected, rejects or fresh_path(spark, "points-rejected"))
     return rows
 
 
-def saved_model_scores(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Score keyed lines with the saved and reloaded ten-class tree; write id,prediction."""
+def saved_model_scores(
+    spark: SparkSession, data_dir: str, out_path: str | None = None, error_path: str | None = None
+) -> DataFrame:
+    """Score keyed lines with the saved and reloaded ten-class tree.
+
+    Writes ``id,prediction`` lines to ``out_path``, whose rows are returned, and the
+    error on held-out lines to ``error_path``.
+    """
     fit = points_fit(spark, data_dir)
-    scored = score_keyed(reload(fit), read_table(spark, data_dir, "keyed_lines"))
-    write_text(prediction_lines(scored), out_path or fresh_path(spark, "points-scores"))
-    return scored
+    out = out_path or fresh_path(spark, "points-scores")
+    write_text(prediction_lines(score_keyed(reload(fit), read_table(spark, data_dir, "keyed_lines"))), out)
+    write_table(held_out_error(fit), error_path or fresh_path(spark, "points-error"))
+    return spark.read.schema("id long, prediction double").csv(out)
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from sylva.functions.encode import libsvm_line
 from sylva.functions.numbers import integral_code
 from sylva.operators import columns, metrics, trees
 from sylva.operators.indexing import category_index, label_dictionary
-from sylva.operators.sinks import write_table, write_text
+from sylva.operators.sinks import write_rejects, write_table, write_text
 from sylva.plans.common import memo
 from sylva.session import fresh_path
 from sylva.sources.tables import RISK_FEATURES, read_table
@@ -49,7 +49,8 @@ def clean_risk_rows(risk_train: DataFrame) -> DataFrame:
     heavily repeated id from landing on a single task.
     """
     cols = RISK_FEATURES + ["label"]
-    coded = clean_codes(risk_train.select("id", *cols).dropDuplicates(["id"]), cols)
+    # Codes first: numbers are grouped by hash, texts would have to be sorted.
+    coded = clean_codes(risk_train.select("id", *cols), cols).dropDuplicates(["id"])
     usable = F.lit(True)
     for c in cols:
         usable = usable & F.col(c).isNotNull()
@@ -73,7 +74,7 @@ def quarantine(risk_rows: DataFrame, names: list[str]) -> DataFrame:
     bad = F.lit(False)
     for c in names:
         bad = bad | integral_code(F.col(c)).isNull()
-    return risk_rows.dropDuplicates(["id"]).filter(bad)
+    return risk_rows.filter(bad).dropDuplicates(["id"])
 
 
 @dataclass
@@ -189,7 +190,7 @@ def encode_training(risk_train: DataFrame) -> DataFrame:
 
 def clean_preview(risk_preview: DataFrame) -> DataFrame:
     """Preview records (one per id) with usable feature cells, as doubles."""
-    coded = clean_codes(risk_preview.select("id", *RISK_FEATURES).dropDuplicates(["id"]), RISK_FEATURES)
+    coded = clean_codes(risk_preview.select("id", *RISK_FEATURES), RISK_FEATURES).dropDuplicates(["id"])
     ok = F.lit(True)
     for c in RISK_FEATURES:
         ok = ok & F.col(c).isNotNull()
@@ -211,21 +212,6 @@ def score_preview(fit_model: PipelineModel, risk_preview: DataFrame) -> DataFram
     return fit_model.transform(rows).select("id", "predicted_label")
 
 
-def classify_risk(spark: SparkSession, risk_train: DataFrame, out_dir: str | None = None, overwrite: bool = False) -> RiskFit:
-    """Run the whole classification job.
-
-    With ``out_dir`` it also writes the quarantined records, the test error
-    (one row), the rule table and the predictions as Parquet tables.
-    """
-    fit = fit_risk(spark, risk_train)
-    if out_dir:
-        write_table(quarantine(risk_train, RISK_FEATURES + ["label"]), f"{out_dir}/quarantine", overwrite)
-        write_table(error_report(fit), f"{out_dir}/test_error", overwrite)
-        write_table(tree_rules(spark, fit), f"{out_dir}/rules", overwrite)
-        write_table(predictions(fit), f"{out_dir}/predictions", overwrite)
-    return fit
-
-
 def write_libsvm(lines: DataFrame, path: str, overwrite: bool = False) -> None:
     """Write the ``line`` column as a text folder."""
     write_text(lines.select("line"), path, overwrite)
@@ -244,17 +230,21 @@ def classify_risk_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = out_dir or fresh_path(spark, "classify-risk")
     fit = risk_fit(spark, data_dir)
     train = read_table(spark, data_dir, "risk_train")
-    write_table(quarantine(train, RISK_FEATURES + ["label"]), f"{out}/quarantine")
+    write_rejects(quarantine(train, RISK_FEATURES + ["label"]), f"{out}/quarantine")
     write_table(error_report(fit), f"{out}/test_error")
     write_table(tree_rules(spark, fit), f"{out}/rules")
-    return predictions(fit)
+    found = predictions(fit)
+    write_table(found, f"{out}/predictions")
+    return spark.read.schema(found.schema).parquet(f"{out}/predictions")
 
 
-def preview_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score new records with the saved classifier, reloaded from storage."""
+def preview_predictions(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
+    """Score new records with the saved classifier; unusable ones go to ``rejects``."""
     fit = risk_fit(spark, data_dir)
     model = PipelineModel.load(fit.model_path)
-    return score_preview(model, read_table(spark, data_dir, "risk_preview"))
+    preview = read_table(spark, data_dir, "risk_preview")
+    write_rejects(quarantine(preview, RISK_FEATURES), rejects or fresh_path(spark, "preview-rejected"))
+    return score_preview(model, preview)
 
 
 def risk_error(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -367,10 +357,10 @@ def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
     (null included); ``bad_cells`` names those columns in table order.
     """
     cols = RISK_FEATURES + ["label"]
-    rows = read_table(spark, data_dir, "risk_train").select("id", *cols).dropDuplicates(["id"])
+    rows = read_table(spark, data_dir, "risk_train")
     flags = [F.when(integral_code(F.col(c)).isNull(), F.lit(c)) for c in cols]
     tagged = rows.select("id", F.filter(F.array(*flags), lambda x: x.isNotNull()).alias("bad_cells"))
-    return tagged.filter(F.size("bad_cells") > 0)
+    return tagged.filter(F.size("bad_cells") > 0).dropDuplicates(["id"])
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

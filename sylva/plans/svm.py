@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from sylva.operators import metrics, trees
 from sylva.operators.indexing import slot_categories
+from sylva.operators.sinks import write_rejects, write_table
 from sylva.operators.splits import holdout_label, sample_rows
 from sylva.plans.common import memo
 from sylva.session import fresh_path, shared_dir
@@ -29,6 +30,8 @@ from sylva.sources.libsvm import parse_pairs, read_svm_lines, with_status
 from sylva.sources.tables import read_table
 
 MAX_CATEGORIES = 10
+#: Lines in a file of the validated copy.
+ROWS_PER_FILE = 50_000
 SVM_TREE = dict(algo="classification", impurity="gini", max_depth=5, max_bins=32)
 
 
@@ -86,13 +89,8 @@ def vector_rows(spark: SparkSession, rows: DataFrame, width: int, split: str) ->
     the raw file) and the reader builds sparse vectors natively.
     """
     path = fresh_path(spark, f"svm-{split}")
-    lines = rows.select(F.col("_text").alias("value"))
-    # A file of few row groups is read in few partitions; spread the lines
-    # so the tree's passes over the copy run in parallel (no-op otherwise).
-    target = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < target:
-        lines = lines.repartition(target)
-    lines.write.text(path)
+    # Files of bounded length let the tree's passes over the copy run in parallel.
+    rows.select(F.col("_text").alias("value")).write.option("maxRecordsPerFile", ROWS_PER_FILE).text(path)
     vectors = spark.read.format("libsvm").option("numFeatures", int(width)).load(path)
     return vectors.select(
         F.lit(split).alias("split"),
@@ -143,10 +141,19 @@ def evaluation_table(indexed: DataFrame, tree, label_model, width: int) -> DataF
     return per_split.unionByName(overall)
 
 
-def evaluate(spark: SparkSession, data_dir: str, params: trees.TreeParams | None = None) -> DataFrame:
-    """Train a Gini tree on the LIBSVM lines and report accuracy and counts."""
+def evaluate(
+    spark: SparkSession, data_dir: str, params: trees.TreeParams | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Train a Gini tree on the LIBSVM lines and report accuracy and counts.
+
+    Writes the rejected lines with their number by file and status, and the tree's
+    depth and node count, below ``out_dir``.
+    """
     indexed, label_model, _ = prepared_features(spark, data_dir)
     tree = gini_tree(spark, data_dir) if params is None else fit(indexed, params)
+    out = out_dir or fresh_path(spark, "svm-evaluation")
+    write_rejects(rejected_lines(spark, data_dir), f"{out}/rejected", ["file", "status"])
+    write_table(spark.createDataFrame([(tree.depth, tree.numNodes)], "depth int, n_nodes int"), f"{out}/tree")
     return evaluation_table(indexed, tree, label_model, svm_data(spark, data_dir).width)
 
 
@@ -160,9 +167,12 @@ def tree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """``depth, n_nodes, n_leaves, n_train_rows`` of the Gini tree."""
     tree = gini_tree(spark, data_dir)
     data = svm_data(spark, data_dir)
-    nodes = trees.node_table(spark, tree, [f"f{i}" for i in range(data.width)])
-    n_train = data.train.agg(F.count(F.lit(1)).cast("bigint").alias("n_train_rows"))
-    return trees.tree_summary(nodes).crossJoin(n_train)
+    return data.train.agg(F.count(F.lit(1)).cast("bigint").alias("n_train_rows")).select(
+        F.lit(tree.depth).cast("int").alias("depth"),
+        F.lit(tree.numNodes).cast("int").alias("n_nodes"),
+        F.lit(_leaves(tree)).cast("int").alias("n_leaves"),
+        "n_train_rows",
+    )
 
 
 def _leaves(tree) -> int:
@@ -222,17 +232,23 @@ def evaluate_with_checkpoints(
 ) -> DataFrame:
     """The Gini evaluation with the per-row node cache checkpointed.
 
-    Checkpoints go to the session's checkpoint folder; ``checkpoint_dir``
-    is used only when the session has none.  The learned tree is the same
-    as without caching.
+    Checkpoints go below ``checkpoint_dir``, by default the session's
+    checkpoint folder.  The learned tree is the same as without caching.
     """
     if checkpoint_interval < 1:
         raise ValueError("checkpoint interval must be at least 1")
-    if spark.sparkContext.getCheckpointDir() is None and checkpoint_dir:
-        spark.sparkContext.setCheckpointDir(checkpoint_dir)
-    shared_dir(spark)
+    own = shared_dir(spark)
+    prepared_features(spark, data_dir)  # its tables belong in the session's folder
     params = trees.TreeParams(**SVM_TREE, cache_node_ids=True, checkpoint_interval=checkpoint_interval)
-    return evaluate(spark, data_dir, params)
+    out = fresh_path(spark, "svm-evaluation")
+    if checkpoint_dir is None:
+        return evaluate(spark, data_dir, params, out)
+    spark.sparkContext.setCheckpointDir(checkpoint_dir)
+    try:
+        return evaluate(spark, data_dir, params, out)
+    finally:
+        # Spark adds a folder of its own below the one it is given.
+        spark.sparkContext.setCheckpointDir(own.rsplit("/", 1)[0])
 
 
 def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -320,14 +336,18 @@ def sample(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int
     return public_rows(sample_rows(svm_data(spark, data_dir).train, fraction, seed))
 
 
-def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid training lines as ``label, size, indices, values``."""
-    return public_rows(svm_data(spark, data_dir).train)
+def training_rows(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
+    """Valid training lines as ``label, size, indices, values``; the others go to ``rejects``."""
+    data = svm_data(spark, data_dir)
+    write_rejects(data.train_rejected.select("status", "value"), rejects or fresh_path(spark, "svm-rejected"), ["status"])
+    return public_rows(data.train)
 
 
-def test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid test lines at the training width."""
-    return public_rows(svm_data(spark, data_dir).test)
+def test_rows(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:
+    """Valid test lines at the training width; the others go to ``rejects``."""
+    data = svm_data(spark, data_dir)
+    write_rejects(data.test_rejected.select("status", "value"), rejects or fresh_path(spark, "svm-rejected"), ["status"])
+    return public_rows(data.test)
 
 
 def streamed_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
