@@ -29,7 +29,7 @@ def write_table(df: DataFrame, path: str, overwrite: bool = False) -> None:
 
 
 def write_rejects(rejected: DataFrame, path: str, by: list[str] | None = None, overwrite: bool = False) -> None:
-    """Write rejected rows to ``path/rows`` and their number (for each ``by``) to ``path/counts``."""
-    write_table(rejected, f"{path}/rows", overwrite)
-    written = rejected.sparkSession.read.schema(rejected.schema).parquet(f"{path}/rows")
-    write_table(written.groupBy(*(by or [])).agg(F.count(F.lit(1)).alias("n_rows")), f"{path}/counts", overwrite)
+    """Write rejected rows to ``path`` and their number (for each ``by``) to ``<path>_counts``."""
+    write_table(rejected, path, overwrite)
+    written = rejected.sparkSession.read.schema(rejected.schema).parquet(path)
+    write_table(written.groupBy(*(by or [])).agg(F.count(F.lit(1)).alias("n_rows")), f"{path}_counts", overwrite)

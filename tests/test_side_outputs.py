@@ -21,8 +21,8 @@ from sylva.streaming.common import StreamPaths
 )
 def test_rejected_rows_are_written_and_counted(spark, sf001, scratch, job):
     job(spark, sf001, scratch + "/rejects")
-    rows = spark.read.parquet(scratch + "/rejects/rows")
-    counts = spark.read.parquet(scratch + "/rejects/counts")
+    rows = spark.read.parquet(scratch + "/rejects")
+    counts = spark.read.parquet(scratch + "/rejects_counts")
     assert rows.count() == counts.agg(F.sum("n_rows")).first()[0] > 0
 
 
@@ -30,7 +30,7 @@ def test_evaluation_writes_rejects_and_tree_size(spark, sf001, scratch):
     svm.evaluate(spark, sf001, out_dir=scratch + "/out")
     size, summary = spark.read.parquet(scratch + "/out/tree").first(), svm.tree_summary(spark, sf001).first()
     assert (size.depth, size.n_nodes) == (summary.depth, summary.n_nodes)
-    assert spark.read.parquet(scratch + "/out/rejected/counts").count() > 0
+    assert spark.read.parquet(scratch + "/out/rejected_counts").count() > 0
 
 
 def test_checkpoints_go_to_the_given_folder(spark, sf001, scratch):
