@@ -10,16 +10,14 @@ slots with at most ten distinct values are treated as categorical.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylva.operators import trees
-from sylva.plans.evaluate import train_and_evaluate
 from sylva.operators.sinks import write_rejects
-from sylva.operators.splits import holdout_label
+from sylva.operators.splits import train_test
+from sylva.plans.evaluate import Evaluation, train_and_evaluate
 from sylva.session import fresh_path
 from sylva.sources.points import parse_points
 from sylva.sources.tables import read_table
@@ -30,31 +28,35 @@ MAX_CATEGORIES = 10
 DENSE_TREE = dict(algo="regression", impurity="variance", max_depth=5, max_bins=32)
 
 
-@dataclass
-class DenseResult:
-    metrics: DataFrame
-    rejected: DataFrame
-    model: object
-
-
-def evaluate(lines: DataFrame, width: int = WIDTH, frac_test: float = FRAC_TEST) -> DenseResult:
-    """Train and evaluate the regressor on labelled-point ``lines``."""
+def rows_of_width(lines: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
+    """Labelled points with ``width`` features, and all other lines."""
     rows, rejected = parse_points(lines)
     wrong = rows.filter(F.size("features") != width).select(F.col("_text").alias("value"))
-    rows = rows.filter(F.size("features") == width)
-    tagged = rows.select(
-        holdout_label(F.col("_text"), frac_test).alias("split"),
-        "label",
-        array_to_vector("features").alias("features"),
-    )
-    params = trees.TreeParams(**DENSE_TREE)
-    model, table = train_and_evaluate(
-        tagged.filter(F.col("split") == "train").drop("split"),
-        tagged.filter(F.col("split") == "test").drop("split"),
-        params,
-        MAX_CATEGORIES,
+    return rows.filter(F.size("features") == width), rejected.unionByName(wrong)
+
+
+def evaluate(
+    lines: DataFrame,
+    width: int = WIDTH,
+    frac_test: float = FRAC_TEST,
+    params: trees.TreeParams | None = None,
+    test_lines: DataFrame | None = None,
+) -> Evaluation:
+    """Train a tree, by default a regression tree, on labelled-point ``lines`` and evaluate it.
+
+    Without ``test_lines`` a ``frac_test`` share of the rows is held out.
+    """
+    rows, rejected = rows_of_width(lines, width)
+    given = None
+    if test_lines is not None:
+        given, more = rows_of_width(test_lines, width)
+        rejected = rejected.unionByName(more)
+    train, test = (
+        part.select("label", array_to_vector("features").alias("features"))
+        for part in train_test(rows, given, frac_test, F.col("_text"))
     )
-    return DenseResult(table, rejected.unionByName(wrong), model)
+    model, table = train_and_evaluate(train, test, params or trees.TreeParams(**DENSE_TREE), MAX_CATEGORIES)
+    return Evaluation(table, rejected, model)
 
 
 def evaluate_table(spark: SparkSession, data_dir: str, rejects: str | None = None) -> DataFrame:

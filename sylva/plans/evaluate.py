@@ -9,6 +9,8 @@ accuracy or RMSE on both the training and the test rows in one scan.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer, VectorIndexer
@@ -16,6 +18,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sylva.operators import metrics, trees
+from sylva.operators.sinks import write_rejects, write_table
+
+
+@dataclass
+class Evaluation:
+    """A fitted pipeline, its ``split, metric, value`` rows and the lines left out."""
+
+    metrics: DataFrame
+    rejected: DataFrame
+    model: PipelineModel
+
+    def write_side_tables(self, out_dir: str, by: list[str] | None = None) -> None:
+        """Write rejected lines with their number (for each ``by``), and the tree's size."""
+        write_rejects(self.rejected, f"{out_dir}/rejected", by)
+        tree = self.model.stages[-1]
+        size = self.metrics.sparkSession.createDataFrame([(tree.depth, tree.numNodes)], "depth int, n_nodes int")
+        write_table(size, f"{out_dir}/tree")
 
 
 def fit_pipeline(

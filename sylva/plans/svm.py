@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from sylva.operators import metrics, trees
 from sylva.operators.indexing import slot_categories
 from sylva.operators.sinks import write_rejects, write_table
-from sylva.operators.splits import holdout_label, sample_rows
+from sylva.operators.splits import holdout_label, sample_rows, train_test
 from sylva.plans.common import memo
+from sylva.plans.evaluate import Evaluation, train_and_evaluate
 from sylva.session import fresh_path, shared_dir
 from sylva.sources.libsvm import parse_pairs, read_svm_lines, with_status
 from sylva.sources.tables import read_table
@@ -46,13 +47,18 @@ class SvmData:
     width: int
 
 
-def load(train_lines: DataFrame, test_lines: DataFrame | None = None) -> SvmData:
-    """Validate and parse both files; the test file is read at the training width."""
+def load(train_lines: DataFrame, test_lines: DataFrame | None = None, frac_test: float = 0.2) -> SvmData:
+    """Validate and parse both files; the test file is read at the training width.
+
+    Without a test file, a ``frac_test`` share of the valid lines is held out by a
+    hash of their text, so equal lines fall together.
+    """
     train, train_bad, width = read_svm_lines(train_lines)
     if test_lines is not None:
         test, test_bad, _ = read_svm_lines(test_lines, width)
     else:
-        test, test_bad = train.limit(0), train_bad.limit(0)
+        train, test = train_test(train, frac_test=frac_test, key=F.col("_text"))
+        test_bad = train_bad.limit(0)
     return SvmData(train, test, train_bad, test_bad, width)
 
 
@@ -70,16 +76,6 @@ def public_rows(rows: DataFrame) -> DataFrame:
     return rows.select("label", "size", "indices", "values")
 
 
-@dataclass
-class SvmModel:
-    """A fitted classifier with its dictionaries and scored rows."""
-
-    tree: object
-    labels: list[str]
-    scored: DataFrame  # split, label_index, prediction
-    train_rows: int | None = None
-
-
 def vector_rows(spark: SparkSession, rows: DataFrame, width: int, split: str) -> DataFrame:
     """``split, label, raw_features`` with sparse vectors of size ``width``.
 
@@ -94,7 +90,7 @@ def vector_rows(spark: SparkSession, rows: DataFrame, width: int, split: str) ->
     vectors = spark.read.format("libsvm").option("numFeatures", int(width)).load(path)
     return vectors.select(
         F.lit(split).alias("split"),
-        F.col("label").cast("string").alias("label_text"),
+        "label",
         F.col("features").alias("raw_features"),
     )
 
@@ -108,7 +104,7 @@ def featurize(spark: SparkSession, data: SvmData) -> tuple[DataFrame, object, ob
     train_vec = vector_rows(spark, data.train, data.width, "train")
     test_vec = vector_rows(spark, data.test, data.width, "test")
     label_model = StringIndexer(
-        inputCol="label_text", outputCol="label_index", stringOrderType="frequencyDesc", handleInvalid="keep"
+        inputCol="label", outputCol="label_index", stringOrderType="frequencyDesc", handleInvalid="keep"
     ).fit(train_vec)
     slot_model = VectorIndexer(
         inputCol="raw_features", outputCol="features", maxCategories=MAX_CATEGORIES, handleInvalid="keep"
@@ -141,14 +137,39 @@ def evaluation_table(indexed: DataFrame, tree, label_model, width: int) -> DataF
     return per_split.unionByName(overall)
 
 
+def evaluate_lines(
+    lines: DataFrame, params: trees.TreeParams, test_lines: DataFrame | None = None, frac_test: float = 0.2
+) -> Evaluation:
+    """Train either kind of tree on LIBSVM ``lines`` and evaluate it.
+
+    A regression tree learns the labels as numbers.  Without ``test_lines`` a
+    ``frac_test`` share of the valid lines is held out.
+    """
+    data = load(lines, test_lines, frac_test)
+    train, test = (
+        vector_rows(lines.sparkSession, rows, data.width, split).select("label", F.col("raw_features").alias("features"))
+        for split, rows in (("train", data.train), ("test", data.test))
+    )
+    model, table = train_and_evaluate(train, test, params, MAX_CATEGORIES)
+    rejected = [bad.withColumn("file", F.lit(f)) for f, bad in (("train", data.train_rejected), ("test", data.test_rejected))]
+    return Evaluation(table, rejected[0].unionByName(rejected[1]), model)
+
+
 def evaluate(
     spark: SparkSession, data_dir: str, params: trees.TreeParams | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Train a Gini tree on the LIBSVM lines and report accuracy and counts.
 
     Writes the rejected lines with their number by file and status, and the tree's
-    depth and node count, below ``out_dir``.
+    depth and node count, below ``out_dir``.  With ``params`` for regression, the tree
+    learns the labels as numbers and its RMSE is reported.
     """
+    if params is not None and params.algo == "regression":
+        result = evaluate_lines(
+            read_table(spark, data_dir, "svm_lines"), params, read_table(spark, data_dir, "svm_test_lines")
+        )
+        result.write_side_tables(out_dir or fresh_path(spark, "svm-evaluation"), ["file", "status"])
+        return result.metrics
     indexed, label_model, _ = prepared_features(spark, data_dir)
     tree = gini_tree(spark, data_dir) if params is None else fit(indexed, params)
     out = out_dir or fresh_path(spark, "svm-evaluation")
