@@ -6,13 +6,16 @@ Longer rules come first and use up their sentences, so a three-clause licence is
 also reported as the two-clause one.
 
 Licence texts are often wrapped, and notices often stand on lines of their own, so a
-text is read twice: once with line ends as spaces and once line by line.  A text without
-any word that every known sentence contains is not cut at all.  Null and empty texts
-have no licences; repeated rows give repeated results.
+text is read three times: with line ends as spaces, paragraph by paragraph, as titles and
+copyright lines have no full stop, and line by line.  A text without any word that every
+known sentence contains is not cut at all.  Null and empty texts have no licences;
+repeated rows give repeated results.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +24,16 @@ from sylva.llm.common import documents
 #: Every known sentence contains one of these.
 ANCHORS = ("licen", "redistribut", "permission", "warrant", "public domain", "copyright", "released")
 
-#: Known licence sentences by identifier, as their licences word them.
+#: Where a sentence ends: after its punctuation, but not inside "v. 2.0".
+SENTENCE_END = r"(?<=[.;:!?])(?!(?<=\bv\.)\s+[0-9])\s+"
+#: Paragraphs end at a line that is empty or only ornament, such as the star of a comment.
+EMPTY_LINE = r"\n[^\p{L}\p{N}\n]*+\n"
+
+#: Known licence sentences by identifier, as their licences word them.  None has a sentence end inside.
 SENTENCES = {
     "apache-notice": "Licensed under the Apache License, Version 2.0",
     "apache-header": 'Licensed under the Apache License, Version 2.0 (the "License")',
     "apache-comply": "you may not use this file except in compliance with the License",
-    "apache-header-whole": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License',
     "mit-notice": "Released under the MIT License",
     "mit-licensed": "Licensed under the MIT License",
     "mit-title": "The MIT License (MIT)",
@@ -40,7 +47,10 @@ SENTENCES = {
     "gpl-3-notice": "This work is licensed under the GNU General Public License, version 3",
     "gpl-2-notice": "This work is licensed under the GNU General Public License, version 2",
     "gpl-3-or-later": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
-    "gpl-2-or-later": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
+    "gpl-2-or-later": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version",
+    "gpl-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
+    "gpl-2-option": "either version 2 of the License, or (at your option) any later version",
+    "gpl-3-option": "either version 3 of the License, or (at your option) any later version",
     "mpl-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "unlicense": "This is free and unencumbered software released into the public domain",
     "cc-by-notice": "Licensed under CC BY 4.0",
@@ -57,7 +67,6 @@ RULES = (
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("MIT", ("mit-grant", "mit-notice-kept")),
     ("Apache-2.0", ("apache-header", "apache-comply")),
-    ("Apache-2.0", ("apache-header-whole",)),
     ("Apache-2.0", ("apache-header",)),
     ("Apache-2.0", ("apache-notice",)),
     ("MIT", ("mit-notice",)),
@@ -68,6 +77,8 @@ RULES = (
     ("GPL-2.0-only", ("gpl-2-notice",)),
     ("GPL-3.0-or-later", ("gpl-3-or-later",)),
     ("GPL-2.0-or-later", ("gpl-2-or-later",)),
+    ("GPL-3.0-or-later", ("gpl-terms", "gpl-3-option")),
+    ("GPL-2.0-or-later", ("gpl-terms", "gpl-2-option")),
     ("MPL-2.0", ("mpl-notice",)),
     ("Unlicense", ("unlicense",)),
     ("CC-BY-4.0", ("cc-by-notice",)),
@@ -122,15 +133,15 @@ def matched_licences(ids: Column) -> Column:
 
 def with_licences(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id, sentences, licences``, the last without repeats."""
-    end = r"(?<=[.;:!?])\s+"
     text = F.when(F.lower("text").rlike("|".join(ANCHORS).replace(" ", r"\s+")), F.col("text"))
-    cut = docs.select("doc_id", F.split(text, end).alias("flowing"), F.split(text, rf"{end}|\s*\n\s*").alias("lines"))
-    ids = cut.select("doc_id", sentence_ids(F.col("flowing")).alias("flowing"), sentence_ids(F.col("lines")).alias("lines"))
+    ends = {"flowing": SENTENCE_END, "paragraphs": f"{SENTENCE_END}|{EMPTY_LINE}", "lines": rf"{SENTENCE_END}|\s*\n\s*"}
+    cut = docs.select("doc_id", *[F.split(text, end).alias(reading) for reading, end in ends.items()])
+    ids = cut.select("doc_id", *[sentence_ids(F.col(reading)).alias(reading) for reading in ends])
     none = F.array().cast("array<string>")
-    licences = F.array_union(matched_licences(F.col("flowing")), matched_licences(F.col("lines")))
+    licences = reduce(F.array_union, [matched_licences(F.col(reading)) for reading in ends])
     return ids.select(
         "doc_id",
-        F.coalesce(F.array_union("flowing", "lines"), none).alias("sentences"),
+        F.coalesce(reduce(F.array_union, map(F.col, ends)), none).alias("sentences"),
         F.coalesce(F.array_sort(licences), none).alias("licences"),
     )
 

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import textwrap
 from datetime import datetime
 
 import numpy as np
@@ -234,6 +235,21 @@ def test_licences(spark):
     assert all(any(anchor in text.lower() for anchor in licenses.ANCHORS) for text in licenses.known_sentences().values())
 
 
+def test_wrapped_licence_texts(spark):
+    grant, kept = (textwrap.fill(licenses.SENTENCES[k], 78) for k in ("mit-grant", "mit-notice-kept"))
+    gpl = "This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation{} either version {} of the License, or\n(at your option) any later version.\n"
+    texts = {
+        f"MIT License\n\nCopyright (c) 2020 Some One\n\n{grant}\n\n{kept}.\n": "MIT",
+        "/*\n * " + f"Copyright (c) 2020 Some One\n\n{grant}\n\n{kept}.".replace("\n", "\n * ") + "\n */": "MIT",
+        gpl.format(";", 2): "GPL-2.0-or-later", gpl.format(",", 2): "GPL-2.0-or-later",
+        gpl.format(";", 3): "GPL-3.0-or-later", gpl.format(",", 3): "GPL-3.0-or-later",
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\nfile, You can obtain one.": "MPL-2.0",
+    }
+    found = licenses.with_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.licences for r in found} == {i: [name] for i, name in enumerate(texts.values())}
+    assert not any(re.search(licenses.SENTENCE_END, text) for name, text in licenses.SENTENCES.items())
+
+
 def test_captures_are_held_against_the_list_of_their_day(spark):
     day = lambda d: datetime(2024, 1, d)
     entries = [("spam", "Bad.org", day(5), "add"), ("spam", "bad.org", day(9), "remove"), ("spam", None, day(1), "add")]
