@@ -9,7 +9,8 @@ be searched alone.  Every window of ``length`` bytes belongs to the least hash a
 one and travel as one piece of text.  Pieces whose string occurs once can't hold a repeat
 and are not sent at all.  Equal pieces are counted once, so a passage in a third of all
 documents is a single piece.  What is left is joined to texts of a few megabytes, and
-their suffix arrays show which windows are equal.
+their suffix arrays show which windows are equal.  A string in so many surroundings that
+its pieces exceed a shard is searched by Spark instead, by hashes of its whole windows.
 
 A null text is empty; texts shorter than ``length`` lose nothing.  A null id comes before
 all others.  Rows that repeat an id and a text are one document and get equal results.  An
@@ -27,13 +28,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sylva.llm.common import documents, staged, text_blocks
-from sylva.llm.near import mixed
+from sylva.llm.near import STEP, mixed
 from sylva.llm.suffixes import repeats_previous, suffix_array
 
 LENGTH = 100
 GRAM = 32
-#: Bytes of text that one suffix array covers, unless a single hash has more.
+#: Bytes of text that one suffix array covers; the last hash may add as many again.
 SHARD_BYTES = 3_000_000
+#: Bytes of text whose windows are hashed at a time.
+WINDOW_BYTES = 500_000
 #: Odd factors of the rolling hash, one for each doubling of the hashed length.
 FACTORS = mixed(np.arange(1, 6, dtype=np.uint64)) | np.uint64(1)
 BYTE_VALUES = mixed(np.arange(7, 263, dtype=np.uint64))
@@ -134,6 +137,45 @@ def search_shards(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.D
         yield searched(rows)
 
 
+def window_hashes(data: np.ndarray, length: int, seed: int) -> np.ndarray:
+    """A hash of each window of ``length`` bytes."""
+    hashes, reach = mixed(data + np.uint64(seed)), 1
+    while reach < length:
+        step = min(reach, length - reach)
+        hashes = mixed(hashes[:-step] * STEP + hashes[step:])
+        reach += step
+    return hashes
+
+
+WINDOWS = "id long, text_hash long, start int, one long, two long"
+
+
+def hashed_windows(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
+    """Every window of the pieces with a hash of 128 bits."""
+    for batch in batches:
+        for _, rows in batch.groupby(batch["piece"].map(len).cumsum() // WINDOW_BYTES):
+            sizes = rows["piece"].map(len).to_numpy()
+            data = np.frombuffer(b"".join(rows["piece"]), np.uint8).astype(np.uint64)
+            ends, owner = np.cumsum(sizes), np.repeat(np.arange(len(sizes)), sizes)
+            at = np.flatnonzero(np.arange(len(data)) + length <= ends[owner])
+            own = owner[at]
+            one, two = (window_hashes(data, length, seed)[at].astype(np.int64) for seed in (1, 1000))
+            yield pd.DataFrame({
+                "id": rows["id"].to_numpy()[own], "text_hash": rows["text_hash"].to_numpy()[own],
+                "start": rows["start"].to_numpy()[own] + at - (ends - sizes)[own], "one": one, "two": two,
+            })
+
+
+def crowded_spans(pieces: DataFrame, length: int) -> DataFrame:
+    """Spans of repeated windows among ``id, text_hash, start, piece``, however many share a key."""
+    windows = pieces.select("id", "text_hash", "start", "piece").mapInPandas(lambda batches: hashed_windows(batches, length), WINDOWS)
+    place = F.struct("id", "text_hash", "start")
+    first = windows.groupBy("one", "two").agg(F.min(place).alias("first"), F.count("*").alias("uses")).where("uses > 1")
+    return windows.join(first, ["one", "two"]).where(place != F.col("first")).select(
+        "id", "text_hash", "start", (F.col("start") + length).alias("end")
+    )
+
+
 def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Remove each text's spans."""
     for batch in batches:
@@ -162,7 +204,12 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.coalesce("doc_id", least).alias("id"), F.xxhash64("doc_id", "text").alias("text_hash"), "text")
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def crowded_keys(pieces: DataFrame, shard_bytes: int) -> DataFrame:
+    """Keys whose pieces are too long for one suffix array."""
+    return pieces.groupBy("key").agg(F.sum(F.octet_length("piece")).alias("size")).where(F.col("size") > shard_bytes).select("key")
+
+
+def repeated_spans(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """All spans to remove from keyed documents: ``id, text_hash, start, end``, in bytes."""
     ends = docs.select("text_hash", "text").mapInPandas(lambda batches: piece_ends(batches, length), PIECE_ENDS)
     again = F.col("twice") | (F.count("*").over(Window.partitionBy("key")) > 1)
@@ -180,17 +227,23 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         pieces.drop("piece", "key").join(first.select("same", "first.place"), "same").where(place != F.col("place"))
         .select("id", "text_hash", "start", (F.col("start") + F.col("size")).alias("end"))
     )
+    distinct = first.select("first.key", "first.place.*", "first.piece")
+    crowded = staged(crowded_keys(distinct, shard_bytes), "repeat-crowded")
+    if not crowded.isEmpty():
+        # There is at most one such key for each shard's worth of text.
+        copies = copies.unionByName(crowded_spans(distinct.join(F.broadcast(crowded), "key", "left_semi"), length))
+        distinct = distinct.join(F.broadcast(crowded), "key", "left_anti")
     others = (
-        first.select("first.key", "first.place.*", "first.piece").repartition("key").sortWithinPartitions("key")
+        distinct.repartition("key").sortWithinPartitions("key")
         .mapInPandas(lambda batches: search_shards(batches, length), SPANS)
     )
     return copies.unionByName(others)
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """One row per document with what is left of it, as bytes, and what was removed."""
     docs = keyed(docs)
-    spans = repeated_spans(docs, length).groupBy("id", "text_hash").agg(
+    spans = repeated_spans(docs, length, shard_bytes).groupBy("id", "text_hash").agg(
         F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")
     )
     return docs.join(spans, ["id", "text_hash"], "left").select("doc_id", "text", "starts", "ends").mapInPandas(cut, CUT)
