@@ -31,8 +31,8 @@ DENSE_TREE = dict(algo="regression", impurity="variance", max_depth=5, max_bins=
 def rows_of_width(lines: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
     """Labelled points with ``width`` features, and all other lines."""
     rows, rejected = parse_points(lines)
-    wrong = rows.filter(F.size("features") != width).select(F.col("_text").alias("value"))
-    return rows.filter(F.size("features") == width), rejected.unionByName(wrong)
+    wrong = rows.filter(F.col("_width") != width).select(F.col("_text").alias("value"))
+    return rows.filter(F.col("_width") == width), rejected.unionByName(wrong)
 
 
 def evaluate(

@@ -325,7 +325,7 @@ def feature_width(spark: SparkSession, data_dir: str) -> DataFrame:
         valid = parse_pairs(tagged.filter(F.col("status") == "valid"))
         parts.append(valid.select(F.lit(name).alias("file"), F.col("width").cast("int").alias("width")))
     dense, _ = parse_points(read_table(spark, data_dir, "dense_lines"))
-    parts.append(dense.select(F.lit("dense_lines").alias("file"), F.size("features").cast("int").alias("width")))
+    parts.append(dense.select(F.lit("dense_lines").alias("file"), F.col("_width").cast("int").alias("width")))
     allw = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return allw.groupBy("file").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),

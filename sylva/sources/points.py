@@ -30,8 +30,8 @@ DENSE_RE = rf"^\(({NUMBER}),\[({_LIST})\]\)$"
 SPARSE_RE = rf"^\(({NUMBER}),\(({_INT}),\[((?:{_INT}(?:,{_INT})*+)?)\],\[({_LIST})\]\)\)$"
 SPACED_RE = rf"^({NUMBER}),({NUMBER}(?: +{NUMBER})*+)$"
 
-#: A sparse point is filled out to its declared size; larger ones are invalid.
-MAX_SIZE = 1_000_000
+#: The most numbers that a Spark array in a row can hold; larger sparse points are invalid.
+MAX_SIZE = 264_000_000
 
 
 def _numbers(text: Column, sep: str) -> Column:
@@ -73,25 +73,34 @@ def parse_points(lines: DataFrame):
     """Parse labelled-point lines.
 
     Returns ``(rows, rejected)``: rows hold ``label, features`` (dense, in
-    slot order) plus the trimmed text in ``_text``; rejected holds the
-    original ``value`` of every line that matches none of the forms.
+    slot order) plus the trimmed text in ``_text`` and the number of features
+    in ``_width``, which is known without filling out sparse points; rejected
+    holds the original ``value`` of every line that matches none of the forms.
     """
     tagged = lines.withColumn("_form", point_form(F.col("value"))).withColumn(
         "_text", F.trim(F.col("value"))
     )
     rejected = tagged.filter(F.col("_form") == "invalid").select("value")
     t = F.col("_text")
-    # Bounded here as well: an expression may be evaluated before the filter on the form.
-    sparse_n = F.least(F.regexp_extract(t, SPARSE_RE, 2).try_cast("int"), F.lit(MAX_SIZE))
+    sparse_n = F.regexp_extract(t, SPARSE_RE, 2).try_cast("int")
     sparse_idx = F.when(
         F.regexp_extract(t, SPARSE_RE, 3) == "", F.array().cast("array<int>")
     ).otherwise(F.transform(F.split(F.regexp_extract(t, SPARSE_RE, 3), ","), lambda x: x.try_cast("int")))
     sparse_vals = _numbers(F.regexp_extract(t, SPARSE_RE, 4), ",")
-    lookup = F.map_from_arrays(sparse_idx, sparse_vals)
-    sparse_features = F.when(sparse_n > 0, F.transform(
-        F.sequence(F.lit(0), sparse_n - 1),
-        lambda i: F.coalesce(F.try_element_at(lookup, i), F.lit(0.0)),
-    )).otherwise(F.array().cast("array<double>"))
+    # Each value follows the zeros since the one before; the last zeros fill the point.
+    before = F.concat(F.array(F.lit(-1)), sparse_idx)
+    pairs = F.arrays_zip(sparse_idx.alias("i"), before.alias("before"), sparse_vals.alias("v"))
+
+    def zeros(start: Column, end: Column) -> Column:
+        # Bounded, as an expression may be evaluated before the filter on the form.
+        return F.array_repeat(F.lit(0.0), F.least(end - start - 1, F.lit(MAX_SIZE)))
+
+    sparse_features = F.flatten(F.transform(
+        pairs,
+        lambda p: F.when(p["i"].isNull(), zeros(p["before"], sparse_n)).otherwise(
+            F.concat(zeros(p["before"], p["i"]), F.array(p["v"]))
+        ),
+    ))
     form = F.col("_form")
     label = (
         F.when(form == "dense", F.regexp_extract(t, DENSE_RE, 1))
@@ -104,8 +113,9 @@ def parse_points(lines: DataFrame):
         .when(form == "sparse", sparse_features)
         .otherwise(_numbers(F.regexp_extract(t, SPACED_RE, 2), " +"))
     )
+    width = F.when(form == "sparse", sparse_n).otherwise(F.size(features))
     rows = tagged.filter(form != "invalid").select(
-        label.alias("label"), features.alias("features"), "_text"
+        label.alias("label"), features.alias("features"), "_text", width.alias("_width")
     )
     return rows, rejected
 

@@ -68,8 +68,8 @@ def load_dataset(
 
         rows, rejected = parse_points(lines)
         if num_features is not None:
-            wrong = rows.filter(F.size("features") != num_features)
-            rows = rows.filter(F.size("features") == num_features)
+            wrong = rows.filter(F.col("_width") != num_features)
+            rows = rows.filter(F.col("_width") == num_features)
             rejected = rejected.unionByName(wrong.select(F.col("_text").alias("value")))
         return rows, rejected, num_features
     raise ValueError(f"unknown data format {data_format!r}; use 'libsvm' or 'dense'")

@@ -24,3 +24,14 @@ def test_a_huge_declared_size_is_rejected(spark):
     points, rejected = parse_points(lines)
     assert [list(r.features) for r in points.collect()] == [[1.0, 0.0, 0.0]]
     assert rejected.count() == 1
+
+
+def test_wide_sparse_points_equal_their_dense_form(spark):
+    n = 2**20
+    dense = ",".join(["0.0"] * 7 + ["2.5"] + ["0.0"] * (n - 9) + ["-1.0"])
+    lines = [f"(1.0,({n},[7,{n - 1}],[2.5,-1.0]))", f"(1.0,[{dense}])", "(1.0,(3,[],[]))", "(1.0,(0,[],[]))"]
+    points, rejected = parse_points(spark.createDataFrame([(x,) for x in lines], "value string"))
+    found = points.select("_width", F.size("features"), F.hash("features")).collect()
+    assert [r[0] for r in found] == [r[1] for r in found] == [n, n, 3, 0]
+    assert found[0][2] == found[1][2]
+    assert rejected.isEmpty()
