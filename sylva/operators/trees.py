@@ -117,12 +117,20 @@ def _fmt(x: Column) -> Column:
     return F.when(integral, x.cast("bigint").cast("string")).otherwise(x.cast("string"))
 
 
+def saved_nodes(spark: SparkSession, model) -> DataFrame:
+    """The nodes of a fitted tree as the model saves them, numbered in pre-order from 0 at the root."""
+    path = fresh_path(spark, "tree")
+    model.write().save(path)
+    return spark.read.parquet(f"{path}/data").withColumnRenamed("id", "node_id")
+
+
 def node_table(
     spark: SparkSession,
     model,
     feature_names: list[str],
     label_names: list[str] | None = None,
     category_values: dict[int, dict[float, float]] | None = None,
+    thresholds: dict[int, list[float]] | None = None,
 ) -> DataFrame:
     """The fitted tree as one row per node.
 
@@ -131,14 +139,13 @@ def node_table(
     left: ``name <= threshold`` for continuous features and
     ``name in (a,b)`` for categorical ones, with categories shown as the
     raw values given in ``category_values`` (feature index -> category
-    index -> value) or as their indices.  With ``label_names`` the
+    index -> value) or as their indices.  Features with ``thresholds`` were given as
+    bin numbers; their threshold is shown instead.  With ``label_names`` the
     prediction is the decoded class label; otherwise it is the model's
     number.  Leaves have null feature, condition and gain.
     """
-    path = fresh_path(spark, "tree")
-    model.write().save(path)
-    nodes = spark.read.parquet(f"{path}/data").select(
-        F.col("id").alias("node_id"),
+    nodes = saved_nodes(spark, model).select(
+        "node_id",
         "prediction",
         "rawCount",
         "gain",
@@ -190,7 +197,12 @@ def node_table(
     categorical = F.concat(
         feature, F.lit(" in ("), F.array_join(F.transform(F.array_sort(shown), _fmt), ","), F.lit(")")
     )
-    continuous = F.concat(feature, F.lit(" <= "), F.col("left")[0].cast("string"))
+    limit = F.col("left")[0]
+    for i, values in sorted((thresholds or {}).items()):
+        if values:
+            value = F.get(F.array(*map(F.lit, values)), F.floor(F.col("left")[0]).cast("int"))
+            limit = F.when(F.col("feature_index") == i, value).otherwise(limit)
+    continuous = F.concat(feature, F.lit(" <= "), limit.cast("string"))
     condition = F.when(is_leaf, None).when(F.col("num_categories") >= 0, categorical).otherwise(continuous)
     if label_names is not None:
         labels = F.array(*[F.lit(str(x)) for x in label_names])

@@ -27,23 +27,26 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sylva.functions.hashing import md5_bucket
-from sylva.operators import categories, duplicates, metrics, missing, trees
+from sylva.operators import categories, duplicates, leaves, metrics, missing, trees
 from sylva.operators.bins import quantile_thresholds
+from sylva.operators.coding import FeatureCoding, coded_vector, fit_coding
 from sylva.operators.duplicates import row_fingerprint
 from sylva.operators.splits import sample_by_key
 from sylva.operators.sinks import write_text
 from sylva.plans.common import memo
 from sylva.session import fresh_path
+from sylva.sources.exchange import read_csv
 from sylva.sources.tables import (
     CLAIM_CATEGORICAL,
     CLAIM_CONTINUOUS,
     CLAIM_DROPPED,
     CLAIM_TARGET,
+    CLAIM_TEST_SCHEMA,
+    CLAIM_TRAIN_SCHEMA,
     read_table,
     table_path,
 )
@@ -168,6 +171,19 @@ def prepare(
     )
 
 
+def prepare_csv(spark: SparkSession, train_path: str, test_path: str) -> PreparedClaims:
+    """Prepare claims delivered as CSV files with a header; see :mod:`sylva.sources.exchange`.
+
+    The files are parsed once, into typed copies below the shared folder that the preparation's passes read.
+    """
+    tables = []
+    for path, schema in ((train_path, CLAIM_TRAIN_SCHEMA), (test_path, CLAIM_TEST_SCHEMA)):
+        copy = fresh_path(spark, "claims-parsed")
+        read_csv(spark, path, schema).write.parquet(copy)
+        tables.append(spark.read.schema(schema).parquet(copy))
+    return prepare(spark, *tables)
+
+
 def prepared(spark: SparkSession, data_dir: str) -> PreparedClaims:
     """Prepared claims of ``data_dir``, built once per application."""
     return memo(
@@ -218,45 +234,24 @@ def export_csv(prep: PreparedClaims, path: str, overwrite: bool = False) -> None
     write_text(csv_lines(prep).select("split", F.col("line").alias("value")), path, overwrite, ["split"])
 
 
-def training_levels(prep: PreparedClaims) -> dict[int, list[int]]:
-    """Level indices that occur among the training rows, by position of the categorical feature.
+@dataclass
+class ClaimsFit:
+    """The loss tree and the rows of every split as it reads them.
 
-    They are no more than the dictionary's entries, which the fitted indexer holds anyway.
+    ``rows`` has ``id, split, label``, the feature vector, and a fingerprint of each row's
+    features.  It is written once: the learner reads its rows several times.
     """
-    places = [i for i, f in enumerate(prep.features) if f in prep.categorical]
-    sets = [F.sort_array(F.collect_set(F.col("features")[i].cast("int"))).alias(str(i)) for i in places]
-    found = prep.rows.filter(F.col("split") == "train").agg(*sets).first()
-    return {i: list(found[str(i)]) for i in places}
-
-
-def feature_vector(prep: PreparedClaims, levels: dict[int, list[int]]) -> Column:
-    """``features`` as an ML vector whose metadata says which features are categories.
 
-    Levels are numbered by those that training rows have, so a table of few rows has
-    no more categories than rows.  Any other level gets the number after the last one
-    and takes the branch that lists no levels.
-    """
-    cells, nominal, numeric = [], [], []
-    for i, f in enumerate(prep.features):
-        cell = F.col("features")[i]
-        if i not in levels:
-            numeric.append({"idx": i, "name": f, "type": "numeric"})
-        else:
-            n = len(levels[i])
-            nominal.append({"idx": i, "name": f, "type": "nominal", "num_vals": n})
-            if levels[i] != list(range(n)):
-                place = F.array_position(F.array(*[F.lit(v) for v in levels[i]]), cell.cast("int"))
-                cell = F.when(place > 0, place - 1).otherwise(n).cast("double")
-        cells.append(cell)
-    meta = {"ml_attr": {"attrs": {"nominal": nominal, "numeric": numeric}, "num_attrs": len(prep.features)}}
-    return array_to_vector(F.array(*cells)).alias("features", metadata=meta)
+    model: object
+    rows: DataFrame
+    coding: FeatureCoding
 
 
-@dataclass
-class ClaimsFit:
-    model: object
-    rows: DataFrame  # id, split, label and the feature vector of every split
-    levels: dict[int, list[int]]  # see training_levels
+def coded_rows(spark: SparkSession, rows: DataFrame, coding: FeatureCoding, *columns: Column | str) -> DataFrame:
+    """``columns`` and the coded feature vector of prepared ``rows``, written and read back."""
+    path = fresh_path(spark, "claims-vectors")
+    rows.select(*columns, coded_vector(coding)).write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(path)
+    return spark.read.parquet(path)
 
 
 def fit_regressor(spark: SparkSession, prep: PreparedClaims) -> ClaimsFit:
@@ -266,15 +261,14 @@ def fit_regressor(spark: SparkSession, prep: PreparedClaims) -> ClaimsFit:
     holds no model and the reports below return zero counts, null metrics
     and empty tables.
     """
-    levels = training_levels(prep)
-    # A tree needs a bin for each level of its widest categorical feature.
-    bins = max([CLAIMS_TREE["max_bins"], *map(len, levels.values())])
-    rows = prep.rows.select("id", "split", "label", feature_vector(prep, levels))
+    coding = fit_coding(prep.rows.filter(F.col("split") == "train"), prep.features, prep.categorical, CLAIMS_TREE["max_bins"])
+    prints = row_fingerprint(prep.rows, ["id", "features"])
+    rows = coded_rows(spark, prep.rows, coding, "id", "split", "label", *prints)
     train = rows.filter(F.col("split") == "train")
     if train.isEmpty():
-        return ClaimsFit(model=None, rows=rows, levels=levels)
-    params = trees.TreeParams(**{**CLAIMS_TREE, "max_bins": bins})
-    return ClaimsFit(model=trees.fit_tree(train, params, persist=False), rows=rows, levels=levels)
+        return ClaimsFit(model=None, rows=rows, coding=coding)
+    params = trees.TreeParams(**{**CLAIMS_TREE, "max_bins": coding.bins(CLAIMS_TREE["max_bins"])})
+    return ClaimsFit(model=trees.fit_tree(train, params, persist=False), rows=rows, coding=coding)
 
 
 def claims_fit(spark: SparkSession, data_dir: str) -> ClaimsFit:
@@ -301,11 +295,10 @@ def score_new(prep: PreparedClaims, fit: ClaimsFit) -> DataFrame:
     only then are repeats removed on ``(id, row fingerprint)``, so the
     shuffle carries a few numbers per row instead of 125 features.
     """
-    test = prep.rows.filter(F.col("split") == "test").select("id", "features")
+    test = fit.rows.filter(F.col("split") == "test")
     if fit.model is None:
         return test.select("id", F.lit(None).cast("double").alias("predicted_loss")).limit(0)
-    vec = test.select("id", *row_fingerprint(test), feature_vector(prep, fit.levels))
-    scored = fit.model.transform(vec).select("id", "_fp1", "_fp2", F.col("prediction").alias("predicted_loss"))
+    scored = fit.model.transform(test).select("id", "_fp1", "_fp2", F.col("prediction").alias("predicted_loss"))
     return scored.dropDuplicates(["id", "_fp1", "_fp2"]).select("id", "predicted_loss")
 
 
@@ -318,8 +311,70 @@ def tree_rules(spark: SparkSession, fit: ClaimsFit, prep: PreparedClaims) -> Dat
             "prediction double, n_rows bigint, gain double",
         )
     # Conditions name levels by their index in the dictionary.
-    shown = {i: dict(enumerate(own)) for i, own in fit.levels.items() if own}
-    return trees.node_table(spark, fit.model, prep.features, category_values=shown)
+    shown = {i: dict(enumerate(own)) for i, own in fit.coding.levels.items() if own}
+    return trees.node_table(spark, fit.model, prep.features, category_values=shown, thresholds=fit.coding.thresholds)
+
+
+def leaf_calibration(spark: SparkSession, fit: ClaimsFit) -> DataFrame:
+    """Predicted against actual loss of validation claims, for every leaf of the loss tree.
+
+    Errors are summed as they are read, so a leaf that holds most rows costs one row per task.
+    """
+    schema = "node_id int, predicted_loss double, n_rows bigint, mean_loss double, rmse double"
+    if fit.model is None:
+        return spark.createDataFrame([], schema)
+    nodes = trees.saved_nodes(spark, fit.model).where("leftChild < 0").select("node_id", "prediction").orderBy("node_id").collect()
+    numbered = [(i, node.node_id, node.prediction) for i, node in enumerate(nodes)]
+    each = spark.createDataFrame(numbered, "leaf int, node_id int, predicted_loss double")
+    scored = leaves.with_leaf(fit.model, fit.model, fit.rows.filter(F.col("split") == "validation"))
+    reached = scored.groupBy("leaf").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.avg("label").alias("mean_loss"),
+        F.sqrt(F.avg(F.pow(F.col("label") - F.col("prediction"), 2))).alias("rmse"),
+    )
+    return each.join(reached, "leaf", "left").select(
+        "node_id", "predicted_loss", F.coalesce("n_rows", F.lit(0)).alias("n_rows"), "mean_loss", "rmse"
+    )
+
+
+def cross_validate(
+    spark: SparkSession, prep: PreparedClaims, depths: list[int], node_sizes: list[int], folds: int = 3
+) -> DataFrame:
+    """Mean RMSE over ``folds`` of the loss tree for each depth and least number of rows per child.
+
+    For each fold and node size one tree is grown to the greatest depth; cut at the smaller ones, it
+    gives their predictions in the same pass.  A fold without rows, or without any to learn from, is left out.
+    The setting with the least error is ``chosen``; between equals the shallower tree, then the larger nodes.
+    """
+    rows = prep.rows.filter(F.col("split") == "train").select("label", "features", (md5_bucket(F.col("id")) % folds).alias("fold"))
+    sizes = {row.fold: row["count"] for row in rows.groupBy("fold").count().collect()}
+    errors: dict[tuple[int, int], list[float]] = {(d, n): [] for d in depths for n in node_sizes}
+    scored_rows = 0
+    for fold, held in sizes.items():
+        if held == sum(sizes.values()):
+            continue
+        scored_rows += held
+        coding = fit_coding(rows.filter(F.col("fold") != fold), prep.features, prep.categorical, CLAIMS_TREE["max_bins"])
+        vectors = coded_rows(spark, rows, coding, "label", "fold")
+        scored = vectors.filter(F.col("fold") == fold)
+        for n in node_sizes:
+            params = {**CLAIMS_TREE, "max_bins": coding.bins(CLAIMS_TREE["max_bins"]), "max_depth": max(depths), "min_instances": n}
+            tree = trees.fit_tree(vectors.filter(F.col("fold") != fold), trees.TreeParams(**params), persist=False)
+            cut = leaves.leaf_predictions(spark, tree, depths).withColumnRenamed("predictions", f"cut_{n}")
+            scored = leaves.with_leaf(tree, tree, scored).drop("prediction").join(F.broadcast(cut), "leaf").drop("leaf")
+        found = scored.agg(*[
+            F.sqrt(F.avg(F.pow(F.col("label") - F.col(f"cut_{n}")[i], 2))).alias(f"{d}_{n}")
+            for i, d in enumerate(depths) for n in node_sizes
+        ]).first()
+        for d, n in errors:
+            errors[d, n].append(found[f"{d}_{n}"])
+    means = {setting: sum(own) / len(own) if own else None for setting, own in errors.items()}
+    least = min((mean for mean in means.values() if mean is not None), default=None)
+    best = [setting for setting, mean in means.items() if least is not None and mean <= least * (1 + 1e-9)]
+    chosen = min(best, key=lambda setting: (setting[0], -setting[1]), default=None)
+    return spark.createDataFrame(
+        [(*setting, scored_rows, mean, setting == chosen) for setting, mean in means.items()],
+        "max_depth int, min_instances int, n_rows bigint, mean_rmse double, chosen boolean",
+    )
 
 
 # Reports over the claim tables of a data folder -------------------------
@@ -462,6 +517,16 @@ def predicted_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_new(prepared(spark, data_dir), claims_fit(spark, data_dir))
 
 
+def calibrated_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted and actual loss of validation claims in each leaf of the loss tree."""
+    return leaf_calibration(spark, claims_fit(spark, data_dir))
+
+
+def depth_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose depth and node size of the loss tree by cross-validation on training claims."""
+    return cross_validate(spark, prepared(spark, data_dir), depths=[0, 3, 5, 8], node_sizes=[1, 20, 200])
+
+
 def loss_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claim loss tree as a node table."""
     return tree_rules(spark, claims_fit(spark, data_dir), prepared(spark, data_dir))

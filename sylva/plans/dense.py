@@ -11,7 +11,7 @@ slots with at most ten distinct values are treated as categorical.
 from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylva.operators import trees
@@ -41,10 +41,12 @@ def evaluate(
     frac_test: float = FRAC_TEST,
     params: trees.TreeParams | None = None,
     test_lines: DataFrame | None = None,
+    target: Column | None = None,
 ) -> Evaluation:
     """Train a tree, by default a regression tree, on labelled-point ``lines`` and evaluate it.
 
-    Without ``test_lines`` a ``frac_test`` share of the rows is held out.
+    Without ``test_lines`` a ``frac_test`` share of the rows is held out.  ``target``, an
+    expression over ``label``, is learnt instead of the label itself.
     """
     rows, rejected = rows_of_width(lines, width)
     given = None
@@ -52,7 +54,7 @@ def evaluate(
         given, more = rows_of_width(test_lines, width)
         rejected = rejected.unionByName(more)
     train, test = (
-        part.select("label", array_to_vector("features").alias("features"))
+        part.select((F.col("label") if target is None else target).alias("label"), array_to_vector("features").alias("features"))
         for part in train_test(rows, given, frac_test, F.col("_text"))
     )
     model, table = train_and_evaluate(train, test, params or trees.TreeParams(**DENSE_TREE), MAX_CATEGORIES)

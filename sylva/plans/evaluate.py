@@ -23,17 +23,35 @@ from sylva.operators.sinks import write_rejects, write_table
 
 @dataclass
 class Evaluation:
-    """A fitted pipeline, its ``split, metric, value`` rows and the lines left out."""
+    """A fitted pipeline, its ``split, metric, value`` rows and the lines left out.
+
+    Without training rows there is no model, and ``metrics`` only counts rows.
+    """
 
     metrics: DataFrame
     rejected: DataFrame
-    model: PipelineModel
+    model: PipelineModel | None
+    #: The features of a row, where the lines tell.
+    width: int | None = None
+
+    @property
+    def n_classes(self) -> int:
+        """Classes among the training rows of a classification."""
+        return len(self.model.stages[0].labels) if self.model else 0
+
+    def by_split(self, metric: str, **more: int) -> DataFrame:
+        """One row for ``train`` and ``test``, even if empty: rows, ``more`` values, ``metric`` and the tree's size."""
+        found = {(row.split, row.metric): row.value for row in self.metrics.collect()}
+        size = (self.model.stages[-1].depth, self.model.stages[-1].numNodes) if self.model else (None, None)
+        rows = [(split, int(found.get((split, "rows"), 0)), *more.values(), found.get((split, metric)), *size) for split in ("train", "test")]
+        counts = "".join(f"{name} int, " for name in more)
+        return self.metrics.sparkSession.createDataFrame(rows, f"split string, n_rows long, {counts}{metric} double, depth int, n_nodes int")
 
     def write_side_tables(self, out_dir: str, by: list[str] | None = None) -> None:
         """Write rejected lines with their number (for each ``by``), and the tree's size."""
         write_rejects(self.rejected, f"{out_dir}/rejected", by)
-        tree = self.model.stages[-1]
-        size = self.metrics.sparkSession.createDataFrame([(tree.depth, tree.numNodes)], "depth int, n_nodes int")
+        size = [(self.model.stages[-1].depth, self.model.stages[-1].numNodes)] if self.model else []
+        size = self.metrics.sparkSession.createDataFrame(size, "depth int, n_nodes int")
         write_table(size, f"{out_dir}/tree")
 
 
@@ -76,10 +94,13 @@ def train_and_evaluate(
     max_categories: int = 10,
     label_col: str = "label",
     features_col: str = "features",
-) -> tuple[PipelineModel, DataFrame]:
+) -> tuple[PipelineModel | None, DataFrame]:
     """Fit on ``train``; ``split, metric, value`` rows for both tables."""
-    model = fit_pipeline(train, params, max_categories, label_col, features_col)
     both = train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
+    if train.isEmpty():
+        counts = both.groupBy("split").agg(F.count(F.lit(1)).cast("double").alias("value"))
+        return None, counts.select("split", F.lit("rows").alias("metric"), "value")
+    model = fit_pipeline(train, params, max_categories, label_col, features_col)
     scored = model.transform(both)
     truth = "_label_index" if params.algo == "classification" else label_col
     return model, metrics.split_metrics(scored, params.algo, label=truth)

@@ -18,13 +18,14 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler, VectorIndexer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sylva.functions.hashing import md5_bucket
 from sylva.functions.encode import libsvm_line
 from sylva.functions.numbers import integral_code
-from sylva.operators import columns, metrics, trees
+from sylva.operators import columns, leaves, metrics, trees
 from sylva.operators.indexing import category_index, label_dictionary
 from sylva.operators.sinks import write_rejects, write_table, write_text
 from sylva.plans.common import memo
@@ -212,6 +213,37 @@ def score_preview(fit_model: PipelineModel, risk_preview: DataFrame) -> DataFram
     return fit_model.transform(rows).select("id", "predicted_label")
 
 
+def explain_preview(spark: SparkSession, fit: RiskFit, risk_preview: DataFrame) -> DataFrame:
+    """``id, predicted_label, leaf_id, reasons``: the rules that led to each prediction, from the root down."""
+    rows = clean_preview(risk_preview).select("id", *[F.col(c).cast("double").alias(c) for c in RISK_FEATURES])
+    reasons = leaves.leaf_reasons(tree_rules(spark, fit))
+    scored = leaves.with_leaf(fit.model, fit.tree, rows)
+    return scored.join(F.broadcast(reasons), "leaf").select("id", "predicted_label", "leaf_id", "reasons")
+
+
+def class_probabilities(fit: RiskFit) -> DataFrame:
+    """Held-out records with each class's share of their leaf's training rows.
+
+    ``band`` is the tenth that the predicted class's share falls in, and ``band_share`` the share of held-out
+    records with the same predicted class and band.
+    """
+    order = sorted(range(len(fit.labels)), key=lambda i: int(fit.labels[i]))
+    counts = vector_to_array("rawPrediction")  # training rows of the leaf by class
+    total = F.aggregate(counts, F.lit(0.0), lambda a, b: a + b)
+    own = F.element_at(counts, F.col("prediction").cast("int") + 1)
+    found = fit.model.transform(fit.test).select(
+        "id", F.col("label_text").alias("label"), "predicted_label",
+        F.array(*[F.lit(fit.labels[i]) for i in order]).alias("classes"),
+        F.array(*[counts[i] / total for i in order]).alias("probabilities"),
+        F.least(F.floor(own * 10 / total), F.lit(9)).cast("int").alias("band"),
+    )
+    bands = found.groupBy("predicted_label", "band").agg(F.count(F.lit(1)).alias("n"))
+    shares = bands.select("predicted_label", "band", (F.col("n") / F.sum("n").over(Window.partitionBy())).alias("band_share"))
+    return found.join(F.broadcast(shares), ["predicted_label", "band"]).select(
+        "id", "label", "predicted_label", "classes", "probabilities", "band", "band_share"
+    )
+
+
 def write_libsvm(lines: DataFrame, path: str, overwrite: bool = False) -> None:
     """Write the ``line`` column as a text folder."""
     write_text(lines.select("line"), path, overwrite)
@@ -247,6 +279,16 @@ def preview_predictions(spark: SparkSession, data_dir: str, rejects: str | None
     return score_preview(model, preview)
 
 
+def explained_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New records with the tree rules behind their predicted class."""
+    return explain_preview(spark, risk_fit(spark, data_dir), read_table(spark, data_dir, "risk_preview"))
+
+
+def held_out_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class probabilities of the held-out records."""
+    return class_probabilities(risk_fit(spark, data_dir))
+
+
 def risk_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test error of the risk classifier: wrong held-out rows over all held-out rows."""
     return error_report(risk_fit(spark, data_dir))
@@ -350,6 +392,18 @@ def streamed_preview_predictions(spark: SparkSession, data_dir: str) -> DataFram
     return risk_stream.run(spark, stream_path(data_dir, "risk_preview"), fit.model_path, paths)
 
 
+def streamed_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per day of arrival and predicted class, counted as the preview table streams in."""
+    from sylva.sources.tables import stream_path
+    from sylva.streaming import risk as risk_stream
+    from sylva.streaming.common import StreamPaths, drain
+
+    fit = risk_fit(spark, data_dir)
+    paths = StreamPaths(fresh_path(spark, "daily-counts"))
+    drain(risk_stream.start_daily_counts(spark, stream_path(data_dir, "risk_preview"), fit.model_path, paths))
+    return risk_stream.daily_counts(spark, paths)
+
+
 def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """``id, bad_cells``: records left out of training, one per id, with the unusable cells.
 

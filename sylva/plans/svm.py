@@ -152,7 +152,7 @@ def evaluate_lines(
     )
     model, table = train_and_evaluate(train, test, params, MAX_CATEGORIES)
     rejected = [bad.withColumn("file", F.lit(f)) for f, bad in (("train", data.train_rejected), ("test", data.test_rejected))]
-    return Evaluation(table, rejected[0].unionByName(rejected[1]), model)
+    return Evaluation(table, rejected[0].unionByName(rejected[1]), model, data.width)
 
 
 def evaluate(
@@ -178,6 +178,17 @@ def evaluate(
     return evaluation_table(indexed, tree, label_model, svm_data(spark, data_dir).width)
 
 
+def evaluate_regressor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train a regression tree on four fifths of the LIBSVM lines: rows, width, RMSE and tree size of both parts.
+
+    Rejected lines with their number by status go below ``out_dir``.
+    """
+    lines = read_table(spark, data_dir, "svm_lines")
+    result = evaluate_lines(lines, trees.TreeParams(algo="regression"))
+    result.write_side_tables(out_dir or fresh_path(spark, "svm-regression"), ["file", "status"])
+    return result.by_split("rmse", num_features=result.width)
+
+
 def gini_tree(spark: SparkSession, data_dir: str):
     """The Gini tree of the LIBSVM evaluation, fitted once per application."""
     indexed, _, _ = prepared_features(spark, data_dir)
