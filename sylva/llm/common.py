@@ -32,6 +32,15 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sent_if_small(df: DataFrame, name: str, rows: int = 100_000) -> DataFrame:
+    """``df`` staged; joins send it to every executor if it has at most ``rows`` rows.
+
+    A large table joined to it then stays where it is, however its keys are spread.
+    """
+    df = staged(df, name)
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def with_running_sum(
     df: DataFrame, value: Column, group: list[str], order: list[str], name: str = "before",
     buckets: int = 4096,
