@@ -17,6 +17,7 @@ import functools
 import hashlib
 import random
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -80,7 +81,7 @@ def pattern_spans(text: str) -> dict[str, list[Span]]:
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: From a word's first digit, at sign or written-out at sign to its end.
-TELLING = re.compile(r"(?:[0-9@]|[(\[](?:at|dot)[)\]])[^\x20\x09-\x0D]*+")
+TELLING = re.compile(r"(?:[0-9@]|[(\[](?i:at|dot)[)\]])[^\x20\x09-\x0D]*+")
 CONTEXT = 2
 LABELS = ("", "email", "phone")
 CUES = frozenset("call phone tel telephone mobile cell fax dial ring number contact email e-mail mail write reach".split())
@@ -94,7 +95,7 @@ def shape(word: str) -> tuple[str, str]:
     Letters become ``a`` and digits ``9``; runs of letters count once, runs of digits up
     to five.
     """
-    core = word.strip(EDGES).lower()[:64]
+    core = word.strip(EDGES).lower()
     if core in CUES:
         return f"cue {core}", "cue"
     full = re.sub(r"9{6,}", "99999", re.sub(r"[^\W\d_]+", "a", re.sub(r"\d", "9", core)))
@@ -180,7 +181,10 @@ def stretches(text: str) -> list[list[Span]]:
             if at < end:
                 own.insert(0, (at, end))
         touches = found and not text[floor:own[0][0]].strip(SPACES)
-        found[-1:] = [found[-1] + own] if touches else [*found[-1:], own]
+        if touches:
+            found[-1].extend(own)
+        else:
+            found.append(own)
     for own in found:
         at = own[-1][1]
         for _ in range(CONTEXT):
@@ -213,6 +217,18 @@ def chain_spans(texts: list[str], model: ChainModel, numbers: dict[str, int]) ->
     return spans
 
 
+def merged(spans: list[Span]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that ``spans`` cover together, ascending."""
+    starts, ends = [], []
+    for start, end in sorted(spans):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
 def listed(spans: dict[str, list[Span]]) -> str:
     return ",".join(f"{kind}:{a}:{b}" for kind in KINDS for a, b in sorted(spans[kind]))
 
@@ -230,11 +246,11 @@ def scan(batches: Iterator[pd.DataFrame], model: ChainModel, numbers: dict[str,
             spans = pattern_spans(text)
             counts = [len(spans[kind]) for kind in KINDS]
             base = listed(spans)
-            taken = [span for own in spans.values() for span in own]
-            for kind, start, end in more:
-                if all(end <= a or b <= start for a, b in taken):
+            starts, ends = merged([span for own in spans.values() for span in own])
+            for kind, start, end in more:  # these don't overlap each other
+                before = bisect_left(starts, end)
+                if not before or ends[before - 1] <= start:
                     spans[kind].append((start, end))
-                    taken.append((start, end))
             rows.append((doc_id, *counts, hashlib.sha256(base.encode()).hexdigest(), listed(spans)))
         yield pd.DataFrame(rows, columns=[c.split()[0] for c in FOUND.split(", ")]).astype({"doc_id": "Int64"})
 
