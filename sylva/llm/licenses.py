@@ -24,8 +24,8 @@ from sylva.llm.common import documents
 #: Every known sentence contains one of these.
 ANCHORS = ("licen", "redistribut", "permission", "warrant", "public domain", "copyright", "released")
 
-#: Where a sentence ends: after its punctuation, but not inside "v. 2.0".
-SENTENCE_END = r"(?<=[.;:!?])(?!(?<=\bv\.)\s+[0-9])\s+"
+#: Where a sentence ends: after its punctuation, but not inside "v. 2.0" or "Inc. nor".
+SENTENCE_END = r"(?<=[.;:!?])(?!(?<=\bv\.)\s+[0-9]|\s+nor\s)\s+"
 #: Paragraphs end at a line that is empty or only ornament, such as the star of a comment.
 EMPTY_LINE = r"\n[^\p{L}\p{N}\n]*+\n"
 
@@ -51,6 +51,14 @@ SENTENCES = {
     "gpl-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
     "gpl-2-option": "either version 2 of the License, or (at your option) any later version",
     "gpl-3-option": "either version 3 of the License, or (at your option) any later version",
+    "lgpl-2.1-or-later": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License, or (at your option) any later version",
+    "lgpl-3-or-later": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "lgpl-terms": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+    "lgpl-2.1-option": "either version 2.1 of the License, or (at your option) any later version",
+    "agpl-3-or-later": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:",
+    "boost-notice": "Distributed under the Boost Software License, Version 1.0",
+    "cc0-work": "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide",
     "mpl-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "unlicense": "This is free and unencumbered software released into the public domain",
     "cc-by-notice": "Licensed under CC BY 4.0",
@@ -79,6 +87,14 @@ RULES = (
     ("GPL-2.0-or-later", ("gpl-2-or-later",)),
     ("GPL-3.0-or-later", ("gpl-terms", "gpl-3-option")),
     ("GPL-2.0-or-later", ("gpl-terms", "gpl-2-option")),
+    ("LGPL-2.1-or-later", ("lgpl-2.1-or-later",)),
+    ("LGPL-3.0-or-later", ("lgpl-3-or-later",)),
+    ("LGPL-2.1-or-later", ("lgpl-terms", "lgpl-2.1-option")),
+    ("LGPL-3.0-or-later", ("lgpl-terms", "gpl-3-option")),
+    ("AGPL-3.0-or-later", ("agpl-3-or-later",)),
+    ("Zlib", ("zlib-grant",)),
+    ("BSL-1.0", ("boost-notice",)),
+    ("CC0-1.0", ("cc0-work",)),
     ("MPL-2.0", ("mpl-notice",)),
     ("Unlicense", ("unlicense",)),
     ("CC-BY-4.0", ("cc-by-notice",)),
@@ -90,19 +106,44 @@ RULES = (
 )
 
 
+#: Licences that only occur in tags, and older tags of others.
+ONLY_TAGGED = ("LGPL-2.1-only", "LGPL-3.0-only", "AGPL-3.0-only", "EPL-2.0", "EUPL-1.2", "0BSD", "Artistic-2.0")
+OLDER_TAGS = {f"{name}-{version}": f"{name}-{version}-only" for name, version in (("GPL", "2.0"), ("GPL", "3.0"), ("LGPL", "2.1"), ("LGPL", "3.0"), ("AGPL", "3.0"))}
+
+TAG = "SPDX-License-Identifier:"
+#: The clause that names whoever may not be used for endorsement.
+OWNER = r"^neither the names? of .+ nor the names of (?:its|their|any) contributors"
+ANY_OWNER = "neither the name of the copyright holder nor the names of its contributors"
+
+
+def tagged() -> dict[str, str]:
+    """Each tag with the licence it stands for."""
+    return {name: name for name in [*dict.fromkeys(name for name, _ in RULES), *ONLY_TAGGED]} | OLDER_TAGS
+
+
 def known_sentences() -> dict[str, str]:
-    """All known sentences, with one source-file tag for each licence."""
-    tags = {f"tag-{name.lower()}": f"SPDX-License-Identifier: {name}" for name, _ in RULES}
-    return SENTENCES | tags
+    """All known sentences, with the source-file tags."""
+    return SENTENCES | {f"tag-{tag.lower()}": f"{TAG} {tag}" for tag in tagged()}
 
 
 def licence_rules() -> list[tuple[str, tuple[str, ...]]]:
-    return [*RULES, *((name, (f"tag-{name.lower()}",)) for name in dict.fromkeys(name for name, _ in RULES))]
+    return [*RULES, *((name, (f"tag-{tag.lower()}",)) for tag, name in tagged().items())]
+
+
+def tags(text: Column) -> Column:
+    """Source-file tags as sentences; one that combines licences gives a sentence for each."""
+    found = F.array_join(F.regexp_extract_all(text, F.lit(rf"(?i){TAG}([^\n]*)"), 1), " OR ")
+    names = F.split(F.regexp_replace(found, r"(?<=[0-9])\+", "-or-later"), r"(?i)[()\s]+(?:OR|AND|WITH)[()\s]+")
+    return F.transform(names, lambda name: F.concat(F.lit(f"{TAG} "), name))
 
 
 def normalised(sentence: Column) -> Column:
-    """Lower case, with one space for every run of other characters than letters and digits."""
-    return F.btrim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    """Lower case, with one space for every run of other characters than letters and digits.
+
+    Names of owners in a known clause are left out.
+    """
+    plain = F.btrim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    return F.regexp_replace(plain, OWNER, ANY_OWNER)
 
 
 def sentence_ids(sentences: Column) -> Column:
@@ -135,7 +176,8 @@ def with_licences(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id, sentences, licences``, the last without repeats."""
     text = F.when(F.lower("text").rlike("|".join(ANCHORS).replace(" ", r"\s+")), F.col("text"))
     ends = {"flowing": SENTENCE_END, "paragraphs": f"{SENTENCE_END}|{EMPTY_LINE}", "lines": rf"{SENTENCE_END}|\s*\n\s*"}
-    cut = docs.select("doc_id", *[F.split(text, end).alias(reading) for reading, end in ends.items()])
+    cut = docs.select("doc_id", *[F.split(text, end).alias(reading) for reading, end in ends.items()], tags(text).alias("tags"))
+    ends = [*ends, "tags"]
     ids = cut.select("doc_id", *[sentence_ids(F.col(reading)).alias(reading) for reading in ends])
     none = F.array().cast("array<string>")
     licences = reduce(F.array_union, [matched_licences(F.col(reading)) for reading in ends])
