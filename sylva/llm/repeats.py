@@ -6,10 +6,11 @@ document with a smaller id, or before in the same one.  The first occurrence sta
 No machine could sort the suffixes of a whole corpus, so it is cut into shards that can
 be searched alone.  Every window of ``length`` bytes belongs to the least hash among its
 32-byte strings; equal windows belong to the same, and neighbouring windows mostly share
-one and travel as one piece of text.  Pieces whose string occurs once can't hold a repeat
-and are not sent at all.  Equal pieces are counted once, so a passage in a third of all
-documents is a single piece.  What is left is joined to texts of a few megabytes, and
-their suffix arrays show which windows are equal.  A string in so many surroundings that
+one and travel as one piece of text.  Pieces are first compared by hashes alone: those
+whose string occurs once can't hold a repeat, and of equal pieces only the first needs a
+search, so a passage in a third of all documents is a single piece.  Only what is left is
+cut from the texts and joined to texts of a few megabytes, whose suffix arrays show which
+windows are equal.  A string in so many surroundings that
 its pieces exceed a shard is searched by Spark instead, by hashes of its whole windows.
 
 A null text is empty; texts shorter than ``length`` lose nothing.  A null id comes before
@@ -41,18 +42,26 @@ WINDOW_BYTES = 500_000
 FACTORS = mixed(np.arange(1, 6, dtype=np.uint64)) | np.uint64(1)
 BYTE_VALUES = mixed(np.arange(7, 263, dtype=np.uint64))
 
-PIECE_ENDS = "text_hash long, place long, key long, twice boolean"
+#: An odd number and its inverse, so that a piece's hash does not depend on where it starts.
+BASE = int(STEP)
+INVERSE = pow(BASE, -1, 2**64)
+
+PIECE_ENDS = "id long, text_hash long, place long, key long, same long, twice boolean"
 #: Start and size of a piece travel as one number.
 SIZE_BITS = 31
 
 
-def least_grams(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each window of ``length`` bytes, the 32-byte string of least hash: that hash, and where it starts."""
+def gram_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of the 32-byte string at each place."""
     hashes, reach = BYTE_VALUES[data], 1
     for factor in FACTORS:
         hashes = hashes[:-reach] * factor + hashes[reach:]
         reach *= 2
-    hashes = mixed(hashes)
+    return mixed(hashes)
+
+
+def least_grams(hashes: np.ndarray, length: int) -> np.ndarray:
+    """Where the string of least hash starts in each window of ``length`` bytes."""
     # Half of the hash decides, then the place, so equal windows choose alike.
     half = np.uint64(32)
     least, reach, wanted = (hashes >> half << half) | np.arange(len(hashes), dtype=np.uint64), 1, length - GRAM + 1
@@ -60,18 +69,29 @@ def least_grams(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         step = min(reach, wanted - reach)
         least = np.minimum(least[:-step], least[step:])
         reach += step
-    place = (least & np.uint64(2**32 - 1)).astype(np.int64)
-    return hashes[place], place
+    return (least & np.uint64(2**32 - 1)).astype(np.int64)
+
+
+def piece_hashes(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash of each piece, from the hashes of all 32-byte strings in their order."""
+    def powers(base: int) -> np.ndarray:
+        return np.cumprod(np.full(len(hashes), base, np.uint64))
+
+    sums = np.append(np.uint64(0), np.cumsum(hashes * powers(BASE)))
+    own = sums[starts + sizes - GRAM + 1] - sums[starts]
+    return mixed(own * powers(INVERSE)[starts] + sizes.astype(np.uint64))
 
 
 def piece_ends(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
     """Where the pieces of each text start, how long they are, and their hashes."""
-    for texts, (hashes,) in text_blocks(batches, "text_hash"):
+    for texts, (ids, text_hashes) in text_blocks(batches, "id", "text_hash"):
         data = [text.encode() for text in texts]
         sizes = np.array([len(d) for d in data], np.int64)
         if sizes.sum() < length:
             continue
-        least, place = least_grams(np.frombuffer(b"".join(data), np.uint8), length)
+        hashes = gram_hashes(np.frombuffer(b"".join(data), np.uint8))
+        place = least_grams(hashes, length)
+        least = hashes[place]
         ends = np.cumsum(sizes)
         owner = np.repeat(np.arange(len(data)), sizes)[: len(least)]
         inside = np.arange(len(least)) + length <= ends[owner]
@@ -83,10 +103,13 @@ def piece_ends(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.Data
         # The same string at a second place in a run can mean a repeat within the piece.
         moves = np.append(0, np.cumsum(np.diff(place) != 0))
         stop = np.minimum(nexts[np.searchsorted(nexts, runs, "right")], ends[owner[runs]] - length + 1)
+        long = stop - runs + length - 1
         yield pd.DataFrame({
-            "text_hash": np.array(hashes, np.int64)[owner[runs]],
-            "place": ((runs - (ends - sizes)[owner[runs]]) << SIZE_BITS) | (stop - runs + length - 1),
+            "id": np.array(ids, np.int64)[owner[runs]],
+            "text_hash": np.array(text_hashes, np.int64)[owner[runs]],
+            "place": ((runs - (ends - sizes)[owner[runs]]) << SIZE_BITS) | long,
             "key": least[runs].astype(np.int64),
+            "same": piece_hashes(hashes, runs, long).astype(np.int64),
             "twice": moves[stop - 1] > moves[runs],
         })
 
@@ -124,15 +147,18 @@ def search_shards(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.D
         found = [(*rows[i][1:3], rows[i][3] + start, rows[i][3] + end) for i, start, end in spans]
         return pd.DataFrame(found, columns=["id", "text_hash", "start", "end"])
 
-    rows, size, key = [], 0, None
+    rows, places, size, key = [], set(), 0, None
     for batch in batches:
         for row in batch[["key", "id", "text_hash", "start", "piece"]].itertuples(index=False, name=None):
             if size >= SHARD_BYTES and row[0] != key:
                 yield searched(rows)
-                rows, size = [], 0
+                rows, places, size = [], set(), 0
             key = row[0]
-            rows.append(row)
-            size += len(row[4])
+            # Rows that repeat an id and a text bring their pieces again.
+            if row[1:4] not in places:
+                places.add(row[1:4])
+                rows.append(row)
+                size += len(row[4])
     if rows:
         yield searched(rows)
 
@@ -168,7 +194,7 @@ def hashed_windows(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.
 
 def crowded_spans(pieces: DataFrame, length: int) -> DataFrame:
     """Spans of repeated windows among ``id, text_hash, start, piece``, however many share a key."""
-    windows = pieces.select("id", "text_hash", "start", "piece").mapInPandas(lambda batches: hashed_windows(batches, length), WINDOWS)
+    windows = pieces.mapInPandas(lambda batches: hashed_windows(batches, length), WINDOWS)
     place = F.struct("id", "text_hash", "start")
     first = windows.groupBy("one", "two").agg(F.min(place).alias("first"), F.count("*").alias("uses")).where("uses > 1")
     return windows.join(first, ["one", "two"]).where(place != F.col("first")).select(
@@ -205,36 +231,49 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def crowded_keys(pieces: DataFrame, shard_bytes: int) -> DataFrame:
-    """Keys whose pieces are too long for one suffix array."""
-    return pieces.groupBy("key").agg(F.sum(F.octet_length("piece")).alias("size")).where(F.col("size") > shard_bytes).select("key")
+    """Keys whose pieces, ``size`` bytes each, are too long for one suffix array."""
+    return pieces.groupBy("key").agg(F.sum("size").alias("total")).where(F.col("total") > shard_bytes).select("key")
+
+
+def shared_pieces(docs: DataFrame, length: int) -> DataFrame:
+    """Pieces that equal an earlier one (``copy``), and first ones that may hold other repeats.
+
+    Returns ``key, id, text_hash, start, size, copy``.
+    """
+    ends = docs.select("id", "text_hash", "text").mapInPandas(lambda batches: piece_ends(batches, length), PIECE_ENDS)
+    place = F.struct("id", "text_hash", "place")
+    equal = Window.partitionBy("key", "same").orderBy("id", "text_hash", "place")
+    alike = Window.partitionBy("key")
+    # One exchange and one sort serve both windows.
+    return (
+        ends.repartition("key")
+        .withColumn("copy", place != F.first(place).over(equal)).withColumn("nth", F.row_number().over(equal))
+        .withColumn("several", F.min("same").over(alike) != F.max("same").over(alike))
+        .where("copy OR nth = 1 AND (several OR twice)")
+        .select(
+            "key", "id", "text_hash", F.shiftright("place", SIZE_BITS).cast("int").alias("start"),
+            F.col("place").bitwiseAND(2**SIZE_BITS - 1).cast("int").alias("size"), "copy",
+        )
+    )
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """All spans to remove from keyed documents: ``id, text_hash, start, end``, in bytes."""
-    ends = docs.select("text_hash", "text").mapInPandas(lambda batches: piece_ends(batches, length), PIECE_ENDS)
-    again = F.col("twice") | (F.count("*").over(Window.partitionBy("key")) > 1)
-    shared = ends.withColumn("again", again).where("again").select("key", "text_hash", "place").distinct()
-    start = F.shiftright("place", SIZE_BITS).cast("int")
-    size = F.col("place").bitwiseAND(2**SIZE_BITS - 1).cast("int")
-    pieces = staged(
-        docs.select("id", "text_hash", F.col("text").cast("binary").alias("data")).join(shared, "text_hash")
-        .select("key", "id", "text_hash", start.alias("start"), size.alias("size"), F.substring("data", start + 1, size).alias("piece")),
-        "repeat-pieces",
-    ).withColumn("same", F.unhex(F.md5("piece")))
-    place = F.struct("id", "text_hash", "start")
-    first = staged(pieces.groupBy("same").agg(F.min(F.struct(place.alias("place"), "key", "piece")).alias("first")), "repeat-firsts")
-    copies = (
-        pieces.drop("piece", "key").join(first.select("same", "first.place"), "same").where(place != F.col("place"))
-        .select("id", "text_hash", "start", (F.col("start") + F.col("size")).alias("end"))
-    )
-    distinct = first.select("first.key", "first.place.*", "first.piece")
-    crowded = staged(crowded_keys(distinct, shard_bytes), "repeat-crowded")
+    shared = staged(shared_pieces(docs, length), "repeat-pieces")
+    copies = shared.where("copy").select("id", "text_hash", "start", (F.col("start") + F.col("size")).alias("end"))
+    firsts = shared.where("NOT copy").drop("copy")
+    crowded = staged(crowded_keys(firsts, shard_bytes), "repeat-crowded")
+
+    def cut_out(places: DataFrame) -> DataFrame:
+        # All columns of the documents are kept, so the texts' exchange also serves the removal.
+        piece = F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("size"))
+        return docs.join(places, ["id", "text_hash"]).select("key", "doc_id", "id", "text_hash", "start", piece.alias("piece"))
+
     if not crowded.isEmpty():
-        # There is at most one such key for each shard's worth of text.
-        copies = copies.unionByName(crowded_spans(distinct.join(F.broadcast(crowded), "key", "left_semi"), length))
-        distinct = distinct.join(F.broadcast(crowded), "key", "left_anti")
+        copies = copies.unionByName(crowded_spans(cut_out(firsts.join(crowded, "key", "left_semi")), length))
+        firsts = firsts.join(crowded, "key", "left_anti")
     others = (
-        distinct.repartition("key").sortWithinPartitions("key")
+        cut_out(firsts).repartition("key").sortWithinPartitions("key")
         .mapInPandas(lambda batches: search_shards(batches, length), SPANS)
     )
     return copies.unionByName(others)

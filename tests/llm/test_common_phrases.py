@@ -26,5 +26,5 @@ def test_a_common_phrase_makes_no_large_shard(spark):
         removed.append(len(gone))
     assert [r.n_removed for r in found] == removed
     assert found == sorted(repeats.without_repeats(docs).select(columns).collect())
-    pieces = spark.createDataFrame([(k, bytearray(400)) for k in (1, 1, 1, 2, 2)], "key long, piece binary")
+    pieces = spark.createDataFrame([(k, 400) for k in (1, 1, 1, 2, 2)], "key long, size int")
     assert [r.key for r in repeats.crowded_keys(pieces, 1000).where(F.col("key") > 0).collect()] == [1]
