@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sylva.functions.hashing import md5_bucket
-from sylva.operators import categories, duplicates, leaves, metrics, missing, trees
+from sylva.operators import categories, deliveries, duplicates, leaves, metrics, missing, trees
 from sylva.operators.bins import quantile_thresholds
 from sylva.operators.coding import FeatureCoding, coded_vector, fit_coding
 from sylva.operators.duplicates import row_fingerprint
@@ -427,6 +427,17 @@ def category_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.dictionary(list(t.values()), CLAIM_CATEGORICAL)
 
 
+def extended_dictionaries(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Dictionaries of the training claims, extended by the levels of new claims without changing an index.
+
+    They are saved below ``path``, where later deliveries can be added.
+    """
+    path = path or fresh_path(spark, "claim-dictionaries")
+    for number, rows in enumerate(_tables(spark, data_dir).values(), 1):
+        deliveries.add_delivery(rows, CLAIM_CATEGORICAL, path, number)
+    return deliveries.dictionaries(spark, path)
+
+
 def claim_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered feature list of the claims model."""
     return feature_table(spark, spark.read.parquet(table_path(data_dir, "claim_train")))

@@ -92,6 +92,24 @@ SELECT column_name, level, n_rows,
 FROM counts
 """
 
+EXTEND_CLAIM_DICTIONARIES_SQL = f"""
+WITH pairs AS (
+    SELECT *, 1 AS delivery FROM ({_level_pairs(("claim_train",))})
+    UNION ALL SELECT *, 2 FROM ({_level_pairs(("claim_test",))})
+),
+counts AS (
+    SELECT column_name, level, min(delivery)::INTEGER AS delivery, count(*)::BIGINT AS n_rows,
+           count(*) FILTER (delivery = 1) AS n_first
+    FROM pairs GROUP BY column_name, level
+)
+SELECT column_name, level,
+       (row_number() OVER (
+           PARTITION BY column_name ORDER BY delivery, if(delivery = 1, n_first, n_rows) DESC, level
+       ) - 1)::INTEGER AS level_index,
+       delivery, n_rows
+FROM counts
+"""
+
 CLAIM_FEATURE_COLUMNS_SQL = f"""
 SELECT (row_number() OVER (ORDER BY column_index) - 1)::INTEGER AS position,
        column_name AS source_column,

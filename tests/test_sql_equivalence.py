@@ -18,6 +18,7 @@ CASES = [
     ("drop_incomplete", claims.complete_training_claims, claims_sql.DROP_INCOMPLETE_CLAIMS_SQL),
     ("cardinality", claims.category_cardinality, claims_sql.CLAIM_CATEGORY_CARDINALITY_SQL),
     ("dictionary", claims.category_dictionary, claims_sql.CLAIM_CATEGORY_DICTIONARY_SQL),
+    ("extended_dictionaries", claims.extended_dictionaries, claims_sql.EXTEND_CLAIM_DICTIONARIES_SQL),
     ("feature_columns", claims.claim_features, claims_sql.CLAIM_FEATURE_COLUMNS_SQL),
     ("sample_claims", claims.sample_training_claims, claims_sql.SAMPLE_CLAIMS_SQL),
     ("split_claims", claims.split_training_claims, claims_sql.SPLIT_CLAIMS_SQL),
