@@ -17,9 +17,11 @@ from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sylva.operators.ranking import ranked
+
 # Columns unpivoted per scan.  Spark generates code and reads Parquet in
 # vectorized batches only for at most ``spark.sql.codegen.maxFields`` (100
 # by default) columns, so wide tables are unpivoted in slices: the slices
@@ -45,8 +47,7 @@ def level_counts(frames: list[DataFrame], columns: list[str]) -> DataFrame:
 
 def rank_levels(counts: DataFrame, key: str = "column_name") -> DataFrame:
     """Add ``level_index``: 0 for the most frequent level, ties by level."""
-    w = Window.partitionBy(key).orderBy(F.col("n_rows").desc(), F.col("level").asc())
-    return counts.withColumn("level_index", (F.row_number().over(w) - 1).cast("int"))
+    return ranked(counts, [key], [F.col("n_rows").desc(), F.col("level").asc()], "level_index")
 
 
 def dictionary(frames: list[DataFrame], columns: list[str]) -> DataFrame:

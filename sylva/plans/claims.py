@@ -27,7 +27,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sylva.functions.hashing import md5_bucket
@@ -584,9 +584,9 @@ def level_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         counts = categories.level_counts([df], CLAIM_CATEGORICAL).withColumn("table_name", F.lit(name))
         parts.append(counts)
     counts = parts[0].unionByName(parts[1])
-    per_column = Window.partitionBy("table_name", "column_name")
-    shares = counts.select(
-        "table_name", "column_name", "level", (F.col("n_rows") / F.sum("n_rows").over(per_column)).alias("share")
+    totals = counts.groupBy("table_name", "column_name").agg(F.sum("n_rows").alias("total"))
+    shares = counts.join(F.broadcast(totals), ["table_name", "column_name"]).select(
+        "table_name", "column_name", "level", (F.col("n_rows") / F.col("total")).alias("share")
     )
     wide = shares.groupBy("column_name", "level").pivot("table_name", ["claim_train", "claim_test"]).agg(F.first("share"))
     return wide.select(

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from sylva.operators import metrics, trees
 from sylva.operators.indexing import slot_categories
+from sylva.operators.ranking import ranked
 from sylva.operators.sinks import write_rejects, write_table
 from sylva.operators.splits import holdout_label, sample_rows, train_test
 from sylva.plans.common import memo
@@ -285,15 +286,10 @@ def evaluate_with_checkpoints(
 
 def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """``label, label_text, n_rows, label_index`` over valid training lines."""
-    from pyspark.sql import Window
-
     rows = svm_data(spark, data_dir).train
     counts = rows.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
-    counts = counts.withColumn("label_text", F.col("label").cast("string"))
-    w = Window.orderBy(F.col("n_rows").desc(), F.col("label_text").asc())
-    return counts.select(
-        "label", "label_text", "n_rows", (F.row_number().over(w) - 1).cast("int").alias("label_index")
-    )
+    counts = counts.select("label", F.col("label").cast("string").alias("label_text"), "n_rows")
+    return ranked(counts, [], [F.col("n_rows").desc(), F.col("label_text").asc()], "label_index")
 
 
 def slot_index(spark: SparkSession, data_dir: str) -> DataFrame:
