@@ -27,20 +27,24 @@ def used_slots(rows: DataFrame) -> DataFrame:
     return ranked(rows.select(F.explode("indices").alias("slot")).distinct(), [], [F.col("slot")], "compact")
 
 
+def numbered_rows(rows: DataFrame) -> DataFrame:
+    """``row, label, indices, values``, written once so that lines are parsed once."""
+    path = fresh_path(rows.sparkSession, "wide-rows")
+    numbered = rows.select(F.monotonically_increasing_id().alias("row"), "label", "indices", "values")
+    numbered.write.parquet(path)
+    return rows.sparkSession.read.schema(numbered.schema).parquet(path)
+
+
 def with_compact_slots(rows: DataFrame, slots: DataFrame) -> DataFrame:
-    """The lines of ``rows`` with the numbers of ``slots``; values in other slots are left out.
+    """The lines of numbered ``rows`` with the numbers of ``slots``; values in other slots are left out.
 
     The dictionary is joined, so it may be larger than a task's memory.
     """
-    path = fresh_path(rows.sparkSession, "wide-rows")
-    numbered = rows.select(F.monotonically_increasing_id().alias("row"), "label", "indices", "values")
-    numbered.write.parquet(path)
-    numbered = rows.sparkSession.read.schema(numbered.schema).parquet(path)
-    pairs = numbered.select("row", F.explode(F.arrays_zip("indices", "values")).alias("pair"))
+    pairs = rows.select("row", F.explode(F.arrays_zip("indices", "values")).alias("pair"))
     pairs = pairs.select("row", F.col("pair.indices").alias("slot"), F.col("pair.values").alias("value")).join(slots, "slot")
     own = pairs.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("compact", "value"))).alias("pairs"))
     text = F.transform("pairs", lambda p: F.concat_ws(":", (p["compact"] + 1).cast("string"), p["value"].cast("string")))
-    return numbered.select("row", "label").join(own, "row", "left").select(
+    return rows.select("row", "label").join(own, "row", "left").select(
         F.concat_ws(" ", F.col("label").cast("string"), text).alias("_text")
     )
 
@@ -89,10 +93,11 @@ def train_and_explain(lines: DataFrame, test_lines: DataFrame, out_dir: str | No
     data = svm.load(lines, test_lines)
     rejected = [bad.withColumn("file", F.lit(f)) for f, bad in (("train", data.train_rejected), ("test", data.test_rejected))]
     write_rejects(rejected[0].unionByName(rejected[1]), f"{out}/rejected", ["file", "status"])
-    if data.train.isEmpty():
+    rows = numbered_rows(data.train)
+    if rows.isEmpty():
         return spark.createDataFrame([], NODES)
-    slots = used_slots(data.train)
-    train, test = (with_compact_slots(rows, slots) for rows in (data.train, data.test))
+    slots = used_slots(rows)
+    train, test = (with_compact_slots(part, slots) for part in (rows, numbered_rows(data.test)))
     # Vectors need a slot, even if no line uses any.
     compact = svm.SvmData(train, test, data.train_rejected, data.test_rejected, max(slots.count(), 1))
     indexed, label_model, slot_model = svm.featurize(spark, compact)
