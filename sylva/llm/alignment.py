@@ -36,8 +36,8 @@ from pyspark.sql import functions as F
 
 from sylva.llm.common import documents, staged, text_blocks
 
-#: A space where no token of either kind crosses.
-BETWEEN_WORDS = re.compile(r"(?<=\S) ")
+#: A space where no token of either kind crosses.  One that ends the text stays with the word before it.
+BETWEEN_WORDS = re.compile(r"(?<=\S) (?!\Z)")
 #: Words that a Python worker remembers at a time, some 600 MB.
 REMEMBERED = 1_000_000
 #: A pair of ids as one number: the first times this, plus the second.

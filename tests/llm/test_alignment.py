@@ -59,5 +59,13 @@ def test_groups_links_and_counts(spark, partitions):
         assert (r.n_a, r.n_b, r.n_groups) == (*(sum(len(g[k].split(",")) for g in groups) for k in (0, 1)), len(groups))
 
 
+def test_a_space_at_the_end_is_a_token(spark):
+    texts = ["a ", "the cat ", "cat", "end.\n "]
+    found = alignment.aligned(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), *PATHS).collect()
+    a, b = alignment.byte_tokens(PATHS[0]), alignment.piece_tokens(PATHS[1])
+    assert {r.doc_id: r.groups for r in found} == {i: walked(text, a, b)[0] for i, text in enumerate(texts)}
+    assert all(r.n_a for r in found)
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert alignment.aligned(spark.createDataFrame([], "doc_id long, text string"), *PATHS).collect() == []
