@@ -100,6 +100,21 @@ def test_wide_categories_leave_numbers_32_bins(spark, numbers):
         assert walk(nodes, dict(zip(["kind", "size"], row.raw, strict=True)))[0].prediction == row.prediction
 
 
+def test_values_are_coded_by_bin_and_level(spark):
+    found = coding.FeatureCoding(["kind", "size"], {0: [0, 2, 5]}, {1: [0.5, 1.5]})
+    rows = spark.createDataFrame([([5.0, 0.5],), ([2.0, 0.6],), ([3.0, 1.5],), ([9.0, 7.0],)], "features array<double>")
+    assert [r.features.tolist() for r in rows.select(coding.coded_vector(found)).collect()] == [[2, 0], [1, 1], [3, 1], [3, 2]]
+
+
+def test_coding_plan_does_not_grow_with_the_features(spark):
+    rows, lengths = spark.createDataFrame([], "features array<double>"), set()
+    for n in (2, 100):
+        wide = coding.FeatureCoding([f"size{i}" for i in range(n)], {}, {i: [0.5, 1.5] for i in range(n)})
+        plan = rows.select(coding.coded_vector(wide))._jdf.queryExecution().optimizedPlan().toString()
+        lengths.add(plan.count("features"))
+    assert len(lengths) == 1
+
+
 def test_a_cut_tree_equals_a_shallow_one(spark, numbers):
     rows = numbers.select("label", array_to_vector("features").alias("features")).cache()
     depths = [0, 1, 3, 6]
