@@ -107,11 +107,18 @@ def tagged_rows(claim_train: DataFrame, claim_test: DataFrame) -> DataFrame:
     return train.unionByName(test)
 
 
-def split_counts(claim_train: DataFrame, claim_test: DataFrame) -> DataFrame:
-    """``split, n_rows, n_kept, n_dropped`` before and after dropping incomplete rows."""
+def split_counts(claim_train: DataFrame, claim_test: DataFrame, kept: DataFrame | None = None) -> DataFrame:
+    """``split, n_rows, n_kept, n_dropped`` before and after dropping incomplete rows.
+
+    ``kept`` holds the complete rows where they are written already; of the tables only ids are read then.
+    """
     rows = tagged_rows(claim_train, claim_test)
+    if kept is not None:
+        rows = rows.select("split", F.lit(False).alias("complete"), F.lit(1).alias("n")).unionByName(
+            kept.select("split", F.lit(True).alias("complete"), F.lit(0).alias("n"))
+        )
     agg = rows.groupBy("split").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
+        (F.count(F.lit(1)) if kept is None else F.sum("n")).cast("bigint").alias("n_rows"),
         F.count_if("complete").cast("bigint").alias("n_kept"),
     )
     return agg.withColumn("n_dropped", F.col("n_rows") - F.col("n_kept"))
@@ -204,7 +211,7 @@ def write_outputs(
     fails unless ``overwrite``.
     """
     mode = "overwrite" if overwrite else "errorifexists"
-    split_counts(claim_train, claim_test).write.mode(mode).parquet(f"{out_dir}/split_counts")
+    split_counts(claim_train, claim_test, prep.rows).write.mode(mode).parquet(f"{out_dir}/split_counts")
     prep.dictionary.write.mode(mode).parquet(f"{out_dir}/dictionary")
     export_csv(prep, f"{out_dir}/csv", overwrite)
 

@@ -80,3 +80,16 @@ def test_claims_stream_sets_unknown_levels_aside(spark, scratch):
     aside = spark.read.parquet(paths.quarantine).collect()
     assert [r.unknown_levels for r in aside] == [["cat1"]] * 4
     assert isinstance(prep.indexer, PipelineModel)
+
+
+def test_written_rows_save_counting_from_whole_tables(spark, scratch):
+    tables = []
+    for name, with_loss in (("train", True), ("test", False)):
+        gaps = F.when(F.col("id") % 3 > 0, F.col("cont1")).alias("cont1")
+        rows = claim_rows(spark, 30, 4, with_loss)
+        rows.select(*[gaps if c == "cont1" else c for c in rows.columns]).write.parquet(f"{scratch}/{name}")
+        tables.append(spark.read.parquet(f"{scratch}/{name}"))
+    prep = claims.prepare(spark, *tables)
+    counts = claims.split_counts(*tables, prep.rows)
+    assert sorted(counts.collect()) == sorted(claims.split_counts(*tables).collect())
+    assert "cont1" not in counts._jdf.queryExecution().executedPlan().toString()
