@@ -13,12 +13,16 @@ ascending level (byte order), from index 0, the same order Spark's
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sylva.operators.ranking import ranked
 
@@ -129,3 +133,37 @@ def fit_indexer(
         stages.append(model)
         levels.update({c: list(labels) for c, labels in zip(cols, model.labelsArray)})
     return PipelineModel(stages=stages), levels
+
+
+def with_feature_array(rows: DataFrame, features: list[str], levels: dict[str, list[str]]) -> DataFrame:
+    """Replace the columns ``features`` by one array of numbers, ``features``.
+
+    Columns with ``levels`` give the index of their level there, the others their value.  A level
+    that is missing there is an error.  Many rows are indexed at a time: a function call for each of
+    a hundred cells takes many times as long.
+    """
+    known = {c: {level: float(i) for i, level in enumerate(own)} for c, own in levels.items()}
+    texts, numbers = ([c for c in features if (c in known) == wanted] for wanted in (True, False))
+    text_places, number_places = ([features.index(c) for c in own] for own in (texts, numbers))
+    others = [c for c in rows.columns if c not in features]
+
+    # Workers get this function with what it uses, so they need not have this library.
+    def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *kept, text_cells, number_cells = batch.columns
+            values = np.empty((batch.num_rows, len(features)))
+            values[:, number_places] = number_cells.flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, len(numbers))
+            cells = text_cells.flatten().dictionary_encode("encode")
+            found, codes = cells.dictionary.to_pylist(), cells.indices.to_numpy().reshape(batch.num_rows, len(texts))
+            index = np.empty(len(found))
+            for i, (place, c) in enumerate(zip(text_places, texts, strict=True)):
+                for code in np.flatnonzero(np.bincount(codes[:, i])):
+                    index[code] = known[c][found[code]]
+                values[:, place] = index[codes[:, i]]
+            starts = np.arange(batch.num_rows + 1, dtype=np.int32) * np.int32(len(features))
+            yield pa.RecordBatch.from_arrays([*kept, pa.ListArray.from_arrays(starts, values.reshape(-1))], [*others, "features"])
+
+    schema = rows.select(*others).schema.add("features", T.ArrayType(T.DoubleType()))
+    # Arrays travel to the workers much faster than a hundred columns.
+    cells = F.array(*texts).cast("array<string>").alias("texts"), F.array(*numbers).cast("array<double>").alias("numbers")
+    return rows.select(*others, *cells).mapInArrow(indexed, schema)

@@ -142,13 +142,6 @@ class PreparedClaims:
     level_counts: dict[str, int]
 
 
-def feature_array(indexed: DataFrame, features: list[str]) -> DataFrame:
-    """``id, split, label, features`` from indexed flat columns."""
-    return indexed.select(
-        "id", "split", "label", F.array(*[F.col(f).cast("double") for f in features]).alias("features")
-    )
-
-
 def prepare(
     spark: SparkSession, claim_train: DataFrame, claim_test: DataFrame, path: str | None = None
 ) -> PreparedClaims:
@@ -166,7 +159,8 @@ def prepare(
     out = path or fresh_path(spark, "claims-prepared")
     # Wide scans of few, large row groups come out in few partitions; files of
     # bounded length let every later pass run in parallel without a shuffle.
-    feature_array(indexer.transform(rows), features).write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(out)
+    rows = rows.select("id", "split", "label", *[s for s, _, _ in spec])
+    categories.with_feature_array(rows, [s for s, _, _ in spec], levels).write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(out)
     counts = {c: len(levels[c]) for c in kept_cats}
     return PreparedClaims(
         rows=spark.read.parquet(out),

@@ -1,5 +1,6 @@
 """Generic operators: column rules, encoders, dictionaries, duplicates."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from sylva.functions.encode import csv_line, libsvm_line, libsvm_sparse_line
@@ -50,6 +51,16 @@ def test_dictionary_ties_and_exact_levels(spark):
     assert [(r.level, r.n_test_rows) for r in unseen] == [("Z", 1)]
 
 
+def test_feature_arrays_keep_the_order_of_columns(spark):
+    rows = spark.createDataFrame([(7, "x", 0.5, "y"), (8, "", 1.5, "x")], "id long, a string, b double, c string")
+    levels = {"a": ["x", ""], "c": ["z", "y", "x"]}
+    got = categories.with_feature_array(rows, ["a", "b", "c"], levels)
+    assert sorted(map(tuple, got.collect())) == [(7, [0.0, 0.5, 1.0]), (8, [1.0, 1.5, 2.0])]
+    assert [r.features for r in categories.with_feature_array(rows, ["b"], {}).select("features").collect()] == [[0.5], [1.5]]
+    with pytest.raises(Exception, match="KeyError"):
+        categories.with_feature_array(rows, ["a"], {"a": ["x"]}).collect()
+
+
 def test_repeated_keys_null_and_nan_are_equal(spark):
     df = spark.createDataFrame(
         [(1, None, float("nan")), (1, None, float("nan")), (2, "x", 1.0), (2, "x", 2.0), (3, "y", 0.0)],
