@@ -87,6 +87,13 @@ def test_null_report_on_empty_table(spark):
     assert missing.drop_incomplete(df).count() == 1
 
 
+def test_gaps_are_found_without_a_condition_for_each_column(spark):
+    df = spark.createDataFrame([(1, "a", float("nan")), (2, None, 1.0), (3, "b", 1.0), (3, "b", 1.0)], "id long, kind string, x double")
+    complete = missing.drop_incomplete(df)
+    assert [r.id for r in complete.collect()] == [3, 3]
+    assert "isnan" not in complete._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
 def test_train_test_prefers_supplied_test(spark):
     df = spark.range(100)
     other = spark.range(5)
