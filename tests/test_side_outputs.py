@@ -71,6 +71,15 @@ def test_categories_stay_categories_at_every_level_count(spark, n, levels):
     assert claims.score_new(prep, fit).count() == n
 
 
+def test_only_rows_that_the_loss_tree_reads_repeatedly_are_written_for_it(spark):
+    prep = claims.prepare(spark, claim_rows(spark, 40, 4), claim_rows(spark, 30, 4, False))
+    fit = claims.fit_regressor(spark, prep)
+    assert {r.split for r in fit.rows.collect()} == {"train", "validation"}
+    assert fit.rows.count() == 40
+    # Made-up losses depend on the level alone, so new claims get those of equal training claims.
+    assert {(r.id, round(r.predicted_loss)) for r in claims.score_new(prep, fit).collect()} == {(i, i % 4 * 37 % 5 * 100) for i in range(30)}
+
+
 def test_claims_stream_sets_unknown_levels_aside(spark, scratch):
     known = claim_rows(spark, 20, 4)
     prep = claims.prepare(spark, known, claim_rows(spark, 20, 4, False))
